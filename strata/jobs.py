@@ -14,12 +14,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import analytics
+from strata import streaming
+from strata.plans import analytics, catalog, gold, pipeline, quality
 from strata.plans.gold import Gold, build_gold
 from strata.plans.silver import SILVER_TRANSFORMS
-from strata.schemas import SOURCE_BY_NAME
-from strata.sources import read_extract
+from strata.schemas import SILVER_BY_NAME, SOURCE_BY_NAME
+from strata.sources import Warehouse, read_extract
 
 # Reference time of a warehouse run: rules that compare with "now" and the
 # load timestamp of every silver row use it.
@@ -116,3 +118,291 @@ def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def single_order_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.single_order_customers(gold_frames(spark, source_dir))
+
+
+# -- data-quality checks on the raw extracts --------------------------------
+
+def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return bronze_frame(spark, source_dir, name)
+
+
+def check_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_null_keys(_raw(spark, source_dir, "crm_cust_info"))
+
+
+def check_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_duplicate_customers(_raw(spark, source_dir, "crm_cust_info"))
+
+
+def check_duplicate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_duplicate_products(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def check_untrimmed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_untrimmed(_raw(spark, source_dir, "crm_cust_info"), _raw(spark, source_dir, "crm_prd_info"),
+                                   _raw(spark, source_dir, "crm_sales_details"))
+
+
+def check_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_code_domains(_raw(spark, source_dir, "crm_cust_info"), _raw(spark, source_dir, "crm_prd_info"),
+                                      _raw(spark, source_dir, "erp_cust_az12"), _raw(spark, source_dir, "erp_loc_a101"))
+
+
+def check_invalid_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_invalid_cost(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def check_inverted_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_inverted_ranges(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def preview_closed_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_closed_ranges(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def check_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_orphan_sales(_raw(spark, source_dir, "crm_sales_details"),
+                                      silver_frame(spark, source_dir, "crm_cust_info"))
+
+
+def check_nonpositive_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_nonpositive_dates(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def check_malformed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_malformed_dates(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def check_date_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_date_sequence(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def check_amount_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_amount_mismatch(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def preview_amount_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_amount_repair(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def preview_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_customer_ids(_raw(spark, source_dir, "erp_cust_az12"))
+
+
+def check_birthdates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_birthdates(_raw(spark, source_dir, "erp_cust_az12"), REFERENCE_AS_OF)
+
+
+def preview_gender_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_gender_mapping(_raw(spark, source_dir, "erp_cust_az12"))
+
+
+def preview_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_locations(_raw(spark, source_dir, "erp_loc_a101"))
+
+
+def preview_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_categories(_raw(spark, source_dir, "erp_px_cat_g1v2"))
+
+
+# -- checks on the cleansed tables and the star-schema joins ----------------
+
+def _silver_customers(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tuple(silver_frame(spark, source_dir, n) for n in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"))
+
+
+def check_customer_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_customer_fanout(*_silver_customers(spark, source_dir))
+
+
+def preview_gender_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_gender_sources(*_silver_customers(spark, source_dir))
+
+
+def check_product_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_product_fanout(silver_frame(spark, source_dir, "crm_prd_info"),
+                                        silver_frame(spark, source_dir, "erp_px_cat_g1v2"))
+
+
+def check_uncategorised_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_uncategorised_products(silver_frame(spark, source_dir, "crm_prd_info"),
+                                                silver_frame(spark, source_dir, "erp_px_cat_g1v2"))
+
+
+# -- layer tables -----------------------------------------------------------
+
+def _write_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, f"bronze-{name}")
+    wh.write(bronze_frame(spark, source_dir, name), "bronze", name)
+    return wh.read_files("bronze", name)
+
+
+def bronze_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_bronze(spark, source_dir, "crm_cust_info")
+
+
+def bronze_crm_prd_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_bronze(spark, source_dir, "crm_prd_info")
+
+
+def bronze_crm_sales_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_bronze(spark, source_dir, "crm_sales_details")
+
+
+def bronze_erp_cust_az12(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_bronze(spark, source_dir, "erp_cust_az12")
+
+
+def bronze_erp_loc_a101(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_bronze(spark, source_dir, "erp_loc_a101")
+
+
+def bronze_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_bronze(spark, source_dir, "erp_px_cat_g1v2")
+
+
+def _write_silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, f"silver-{name}")
+    wh.write(silver_frame(spark, source_dir, name), "silver", name, SILVER_BY_NAME[name])
+    return wh.read_files("silver", name)
+
+
+def silver_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_silver(spark, source_dir, "crm_cust_info")
+
+
+def silver_crm_prd_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_silver(spark, source_dir, "crm_prd_info")
+
+
+def silver_crm_sales_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_silver(spark, source_dir, "crm_sales_details")
+
+
+def silver_erp_cust_az12(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_silver(spark, source_dir, "erp_cust_az12")
+
+
+def silver_erp_loc_a101(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_silver(spark, source_dir, "erp_loc_a101")
+
+
+def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_silver(spark, source_dir, "erp_px_cat_g1v2")
+
+
+def gold_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "gold-dim-customers")
+    wh.write(gold.dim_customers(*_silver_customers(spark, source_dir)), "gold", "dim_customers")
+    return wh.read_files("gold", "dim_customers")
+
+
+def gold_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "gold-dim-products")
+    wh.write(gold.dim_products(silver_frame(spark, source_dir, "crm_prd_info"),
+                               silver_frame(spark, source_dir, "erp_px_cat_g1v2")), "gold", "dim_products")
+    return wh.read_files("gold", "dim_products")
+
+
+def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores both dimensions and then the fact joined to them, so its keys name stored rows."""
+    wh = Warehouse.fresh(spark, "gold-fact-sales")
+    g = gold_frames(spark, source_dir)
+    wh.write(g.dim_customers, "gold", "dim_customers")
+    wh.write(g.dim_products, "gold", "dim_products")
+    fact = gold.fact_sales(silver_frame(spark, source_dir, "crm_sales_details"),
+                           wh.read_files("gold", "dim_customers"), wh.read_files("gold", "dim_products"))
+    wh.write(fact, "gold", "fact_sales")
+    return wh.read_files("gold", "fact_sales")
+
+
+def table_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the product extract twice as bronze.crm_prd_info; the table holds one copy."""
+    wh = Warehouse.fresh(spark, "full-refresh")
+    spec = SOURCE_BY_NAME["crm_prd_info"]
+    rows = spark.read.parquet(extract_path(source_dir, "crm_prd_info"))
+    wh.write(rows, "bronze", "crm_prd_info", spec)
+    wh.write(rows, "bronze", "crm_prd_info", spec)
+    return wh.read_files("bronze", "crm_prd_info")
+
+
+# -- layer loads and the whole refresh --------------------------------------
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.load_bronze(spark, source_dir, Warehouse.fresh(spark, "load-bronze"))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "load-silver")
+    audit = pipeline.load_bronze(spark, source_dir, wh)
+    if audit.where("status != 'success'").count():
+        raise pipeline.LoadFailed("bronze load failed; silver not attempted")
+    return pipeline.load_silver(spark, wh, REFERENCE_AS_OF)
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "publish-gold")
+    pipeline.load_bronze(spark, source_dir, wh)
+    pipeline.load_silver(spark, wh, REFERENCE_AS_OF)
+    return pipeline.publish_gold(spark, wh)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.warehouse_refresh(spark, source_dir, Warehouse.fresh(spark, "refresh"), REFERENCE_AS_OF)
+
+
+def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    pipeline.warehouse_refresh(spark, source_dir, Warehouse.fresh(spark, "profile"), REFERENCE_AS_OF)
+    return catalog.profile_tables(spark)
+
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "profile-columns")
+    wh.write(bronze_frame(spark, source_dir, "crm_cust_info"), "bronze", "crm_cust_info")
+    return catalog.profile_columns(spark, "bronze", "crm_cust_info")
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "quality")
+    bronze = {n: bronze_frame(spark, source_dir, n) for n in SOURCE_BY_NAME}
+    silver = {n: SILVER_TRANSFORMS[n](bronze[n], REFERENCE_AS_OF) for n in SOURCE_BY_NAME}
+    wh.write(quality.quality_report(bronze, silver, REFERENCE_AS_OF), "audit", "quality_report")
+    return wh.read_files("audit", "quality_report")
+
+
+def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "silver-quality")
+    pipeline.load_bronze(spark, source_dir, wh)
+    pipeline.load_silver(spark, wh, REFERENCE_AS_OF)
+    silver = {n: wh.read("silver", n) for n in SOURCE_BY_NAME}
+    wh.write(quality.silver_quality_report(silver, REFERENCE_AS_OF), "audit", "silver_quality_report")
+    return wh.read_files("audit", "silver_quality_report")
+
+
+# -- streams ----------------------------------------------------------------
+
+def arriving_sales(source_dir: str) -> str:
+    """Order-line files of the sales extract in the folder, as a stream source glob."""
+    return f"{source_dir.rstrip('/')}/crm_sales_details*.parquet"
+
+
+def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "sales-stream")
+    target = wh.location("silver", "crm_sales_details")
+    streaming.incremental_sales_load(spark, arriving_sales(source_dir), target,
+                                     wh.location("_checkpoints", "silver_crm_sales_details"), REFERENCE_AS_OF)
+    return spark.read.parquet(target)
+
+
+def streaming_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the dimensions, then streams the order lines against them."""
+    wh = Warehouse.fresh(spark, "revenue-stream")
+    g = gold_frames(spark, source_dir)
+    wh.write(g.dim_customers, "gold", "dim_customers")
+    wh.write(g.dim_products, "gold", "dim_products")
+    target = wh.location("gold", "revenue_by_category_live")
+    streaming.streaming_revenue_by_category(
+        spark, arriving_sales(source_dir), wh.read_files("gold", "dim_products"),
+        wh.read_files("gold", "dim_customers"), target,
+        wh.location("_checkpoints", "revenue_by_category"), REFERENCE_AS_OF)
+    return spark.read.parquet(target).orderBy(F.col("total_per_category").desc_nulls_last())
