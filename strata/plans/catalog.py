@@ -41,7 +41,7 @@ def profile_columns(spark: SparkSession, layer: str, table: str) -> DataFrame:
 
     The NULL counts of all columns come from a single aggregate over the table.
     """
-    columns = spark.catalog.listColumns(table, layer)
+    columns = spark.catalog.listColumns(f"`{layer}`.`{table}`")
     nulls = spark.table(f"`{layer}`.`{table}`").agg(
         *[F.count_if(F.col(f"`{c.name}`").isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
     rows = F.array(*[F.struct(
