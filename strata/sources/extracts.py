@@ -63,8 +63,12 @@ def read_extract(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "pa
 
 
 def write_extract_csv(df: DataFrame, path: str) -> None:
-    """Write a DataFrame as a comma-separated extract with a header, keeping padding."""
+    """Write a DataFrame as a comma-separated extract with a header, keeping padding.
+
+    NULL is written as an empty field.  The extract format has no separate
+    empty string: an empty field reads back as NULL.
+    """
     (df.write.mode("overwrite")
        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                dateFormat="yyyy-MM-dd", emptyValue="", nullValue="")
+                dateFormat="yyyy-MM-dd", nullValue="")
        .csv(path))
