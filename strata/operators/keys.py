@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,20 +19,21 @@ def with_dense_key(df: DataFrame, key: str, order_by: Sequence[Column],
     the key.  Each bucket is numbered by one task, so the work spreads over as
     many tasks as there are buckets.
 
+    The bucket columns are packed into one struct, which is never NULL, sorts
+    NULL fields first and compares NULL fields as equal; the offsets are then
+    joined with a plain left equi-join on a unique key, so when a query never
+    reads ``key`` Catalyst removes the whole numbering from the plan.
+
     ``order_by`` should end with enough tie-breakers to make the order total,
     otherwise tied rows take consecutive numbers in an arbitrary order.
     """
-    names = [f"_bk{i}" for i in range(len(buckets))]
-    staged = df.select(*[b.alias(n) for b, n in zip(buckets, names)], "*")
-    counts = staged.groupBy(*names).agg(F.count(F.lit(1)).alias("_bk_rows"))
-    running = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *[F.col(n).alias(f"{n}_o") for n in names],
-        F.coalesce(F.sum("_bk_rows").over(running), F.lit(0)).alias("_bk_offset"))
-    cond = reduce(lambda a, b: a & b, [staged[n].eqNullSafe(offsets[f"{n}_o"]) for n in names])
-    within = Window.partitionBy(*names).orderBy(*order_by)
-    numbered = (staged.join(offsets, cond, "inner")
+    staged = df.select(F.struct(*[b.alias(f"b{i}") for i, b in enumerate(buckets)]).alias("_bk"), "*")
+    counts = staged.groupBy("_bk").agg(F.count(F.lit(1)).alias("_bk_rows"))
+    running = Window.orderBy(F.col("_bk").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_bk").alias("_bk_o"),
+                            F.coalesce(F.sum("_bk_rows").over(running), F.lit(0)).alias("_bk_offset"))
+    within = Window.partitionBy("_bk").orderBy(*order_by)
+    numbered = (staged.join(offsets, F.col("_bk") == F.col("_bk_o"), "left")
                 .withColumn(key, (F.col("_bk_offset") + F.row_number().over(within)).cast("long")))
     return numbered.select(key, *df.columns)
 

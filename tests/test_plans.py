@@ -45,7 +45,7 @@ def test_dimension_numbering_is_partitioned_by_bucket(spark, folder):
     silver = {n: jobs.silver_frame(spark, folder, n) for n in SILVER_TRANSFORMS}
     dim = gold.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     text = plan_of(dim)
-    assert "row_number()" in text and "windowspecdefinition(_bk0" in text
+    assert "row_number()" in text and "windowspecdefinition(_bk" in text
 
 
 def test_parquet_scans_read_only_needed_columns(spark, folder):
