@@ -79,17 +79,22 @@ def order_date_range(gold: Gold) -> DataFrame:
 
 # -- headline figures -------------------------------------------------------
 
-def kpi_summary(gold: Gold, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def _sketch_count(c: str, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def kpi_summary(gold: Gold, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """One row of headline figures.
 
     ``avg_price`` is the truncated mean of the sales amounts.  With
-    ``approximate`` the two distinct counts use HyperLogLog++ sketches with
-    relative standard deviation ``rsd``, which need no shuffle of the
-    distinct values and a fixed amount of memory per task.
+    ``approximate`` the two distinct counts come from HyperLogLog sketches
+    with 2**lg_k buckets (relative standard error about 1.04 / sqrt(2**lg_k),
+    0.8% for the default): each task builds a fixed-size sketch and only the
+    sketches are merged, so the distinct values are never shuffled.
     """
     if approximate:
-        orders = F.approx_count_distinct("order_number", rsd).cast("double")
-        buyers = F.approx_count_distinct("customer_key", rsd).cast("double")
+        orders = _sketch_count("order_number", lg_k)
+        buyers = _sketch_count("customer_key", lg_k)
     else:
         orders = F.count_distinct("order_number")
         buyers = F.count_distinct("customer_key")

@@ -8,40 +8,49 @@ truncated.  Padding, case, repeats and NULLs are kept exactly as delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.schemas import TableSpec
 
 
-def _width_guard(c: Column, table: str, name: str, width: int) -> Column:
-    message = F.lit(f"{table}.{name}: value longer than {width} characters: ")
-    return F.when(F.length(c) > width, F.raise_error(F.concat(message, c))).otherwise(c)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _guarded(source: str, table: str, name: str, width: int | None) -> str:
+    """SQL text of a column that raises when its value is wider than ``width`` characters."""
+    if not width:
+        return source
+    message = f"{table}.{name}: value longer than {width} characters: "
+    return (f"CASE WHEN length({source}) > {width} "
+            f"THEN CAST(raise_error(concat('{message}', {source})) AS STRING) ELSE {source} END")
 
 
 def enforce_widths(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Fail (when the data is read) on any string wider than its declared width."""
-    return df.select(*[
-        (_width_guard(F.col(c.name), spec.name, c.name, c.width) if c.width else F.col(c.name)).alias(c.name)
-        for c in spec.columns
-    ])
+    return df.selectExpr(*[f"{_guarded(_quoted(c.name), spec.name, c.name, c.width)} AS {_quoted(c.name)}"
+                           for c in spec.columns])
 
 
 def conform(df: DataFrame, spec: TableSpec, by_position: bool = True) -> DataFrame:
-    """Bind ``df`` to ``spec``: names, order and types, then the width guard.
+    """Bind ``df`` to ``spec``: names, order and types, then the width guard, in one projection.
 
     With ``by_position`` the i-th input column becomes the i-th declared column
-    whatever its name; otherwise columns are taken by name.
+    whatever its name; otherwise columns are taken by name.  Casts are ANSI
+    casts, so a value that does not fit its declared type raises.
     """
     if by_position:
         if len(df.columns) != len(spec.columns):
             raise ValueError(
                 f"{spec.name}: expected {len(spec.columns)} fields, found {len(df.columns)}: {df.columns}")
-        sources = [F.col(f"`{name}`") for name in df.columns]
+        sources = df.columns
     else:
-        sources = [F.col(c.name) for c in spec.columns]
-    typed = df.select(*[src.cast(c.dtype).alias(c.name) for src, c in zip(sources, spec.columns)])
-    return enforce_widths(typed, spec)
+        sources = spec.names
+    exprs = []
+    for src, c in zip(sources, spec.columns):
+        typed = f"CAST({_quoted(src)} AS {c.dtype.simpleString()})"
+        exprs.append(f"{_guarded(typed, spec.name, c.name, c.width)} AS {_quoted(c.name)}")
+    return df.selectExpr(*exprs)
 
 
 def read_extract(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
