@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import null_if_after, timestamp_literal, untrimmed
+from strata.functions import timestamp_literal, untrimmed
 
 
 def _labelled(df: DataFrame, cols: Sequence[str], value_type: str | None = None) -> DataFrame:
@@ -101,6 +101,5 @@ def join_fanout(joined: DataFrame, key: str, count_name: str = "duplicates") ->
 
 __all__ = [
     "amount_mismatch", "bad_int_dates", "date_outliers", "distinct_values", "duplicate_keys",
-    "join_fanout", "negative_or_null", "nonpositive", "null_count", "null_if_after",
-    "out_of_order", "untrimmed_values",
+    "join_fanout", "negative_or_null", "nonpositive", "null_count", "out_of_order", "untrimmed_values",
 ]

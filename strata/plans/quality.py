@@ -10,17 +10,16 @@ check in one Spark job.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import map_aliases, map_codes, null_if_after, repair_amount, repair_price, strip_prefix, strip_separator
+from strata.functions import (
+    join_key, map_aliases, map_codes, null_if_after, repair_amount, repair_price, strip_prefix, strip_separator,
+)
 from strata.operators import (
     amount_mismatch, bad_int_dates, close_ranges, date_outliers, distinct_values, duplicate_keys,
     join_fanout, negative_or_null, nonpositive, not_in, null_count, out_of_order, untrimmed_values,
 )
-from strata.functions import join_key
 from strata.plans.gold import current_products, customer_join
 from strata.plans.silver import COUNTRY, ERP_GENDER, LEGACY_CUSTOMER_PREFIX
 
@@ -241,11 +240,3 @@ def silver_quality_report(silver: dict[str, DataFrame], as_of: _dt.datetime | st
     ]
     return _union(parts)
 
-
-RAW_CHECKS: dict[str, Callable[..., DataFrame]] = {
-    "check_null_keys": check_null_keys,
-    "check_duplicate_customers": check_duplicate_customers,
-    "check_duplicate_products": check_duplicate_products,
-    "check_invalid_cost": check_invalid_cost,
-    "check_inverted_ranges": check_inverted_ranges,
-}
