@@ -20,12 +20,22 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
     """Convert a ``yyyyMMdd`` integer into a date.
 
     NULL, 0, values of any length other than eight characters (a minus sign
-    counts) and impossible calendar days give NULL.  With ``strict=True`` an
-    eight-character value that is not a real date raises instead.
+    counts) and impossible calendar days give NULL.  The date is assembled
+    from the integer's digits with arithmetic and checked against the
+    month's length, which avoids parsing text for every row.  With
+    ``strict=True`` an eight-digit value that is not a real date raises.
     """
-    text = col(c).cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(F.length(text) == 8, parsed)
+    c = col(c)
+    year = F.call_function("div", c, F.lit(10000)).cast("int")
+    month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
+    day = (c % 100).cast("int")
+    eight_digits = c.between(10000000, 99999999)
+    if strict:
+        return F.when(eight_digits, F.to_date(c.cast("string"), "yyyyMMdd"))
+    month_ok = month.between(1, 12)
+    first = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
+    day_ok = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(eight_digits & month_ok & day_ok, F.make_date(year, month, day))
 
 
 def null_if_after(c: Column | str, as_of: _dt.datetime | str) -> Column:

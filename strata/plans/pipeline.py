@@ -70,13 +70,16 @@ def _run_steps(layer: str, steps: Sequence[tuple[str, Callable[[], int]]]) -> li
     return rows
 
 
-def _record(warehouse: Warehouse, rows: list[AuditRow], run_id: str) -> DataFrame:
-    """Append the audit rows to ``audit.load_log`` and return the short audit."""
-    spark = warehouse.spark
-    log = spark.createDataFrame(
+def _record(warehouse: Warehouse, rows: list[AuditRow], run_id: str) -> list[AuditRow]:
+    """Append the audit rows to ``audit.load_log``."""
+    log = warehouse.spark.createDataFrame(
         [(r.layer, r.table_name, r.row_count, r.status, run_id, r.started_at, float(r.duration_s),
           r.error_class, r.error_message) for r in rows], AUDIT_LOG_SCHEMA)
     log.write.mode("append").parquet(warehouse.location("audit", "load_log"))
+    return rows
+
+
+def _short_audit(spark: SparkSession, rows: list[AuditRow]) -> DataFrame:
     return spark.createDataFrame([(r.layer, r.table_name, r.row_count, r.status) for r in rows], AUDIT_COLUMNS)
 
 
@@ -86,7 +89,13 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt:
 
     Each extract ``{source_dir}/{name}.{fmt}`` is read with its declared
     schema; a value that does not fit its type or width fails that table.
+    Returns (layer, table_name, row_count, status) per attempted table and batch.
     """
+    return _short_audit(spark, _load_bronze(spark, source_dir, warehouse, fmt, sources, run_id))
+
+
+def _load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt: str,
+                 sources: Sequence[TableSpec], run_id: str | None) -> list[AuditRow]:
     suffix = "csv" if fmt == "csv" else "parquet"
 
     def step(spec: TableSpec) -> Callable[[], int]:
@@ -100,7 +109,11 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt:
 def load_silver(spark: SparkSession, warehouse: Warehouse, as_of: _dt.datetime | str,
                 run_id: str | None = None) -> DataFrame:
     """Cleanse each bronze table into its silver table with one reference time, in order."""
+    return _short_audit(spark, _load_silver(spark, warehouse, as_of, run_id))
+
 
+def _load_silver(spark: SparkSession, warehouse: Warehouse, as_of: _dt.datetime | str,
+                 run_id: str | None) -> list[AuditRow]:
     def step(name: str) -> Callable[[], int]:
         return lambda: warehouse.write(
             SILVER_TRANSFORMS[name](warehouse.read("bronze", name), as_of), "silver", name, SILVER_BY_NAME[name])
@@ -173,18 +186,16 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse
     finished: list[str] = list(done)
     _mark(warehouse, finished, as_of, run_id)
     loaders = {
-        "bronze": lambda: load_bronze(spark, source_dir, warehouse, fmt, run_id=run_id),
-        "silver": lambda: load_silver(spark, warehouse, as_of, run_id=run_id),
+        "bronze": lambda: _load_bronze(spark, source_dir, warehouse, fmt, SOURCES, run_id),
+        "silver": lambda: _load_silver(spark, warehouse, as_of, run_id),
         "gold": lambda: publish_gold(spark, warehouse),
     }
     for layer in ("bronze", "silver", "gold"):
         if layer in done:
             continue
         result = loaders[layer]()
-        if layer != "gold":
-            failed = result.where((F.col("table_name") == "batch") & (F.col("status") != "success")).count()
-            if failed:
-                raise LoadFailed(f"{layer} load failed; see audit.load_log for run {run_id}")
+        if layer != "gold" and any(r.status != "success" for r in result):
+            raise LoadFailed(f"{layer} load failed; see audit.load_log for run {run_id}")
         finished.append(layer)
         _mark(warehouse, finished, as_of, run_id)
     return layer_row_counts(warehouse)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from strata.schemas import TableSpec
 from strata.session import new_workspace
@@ -41,17 +42,22 @@ class Warehouse:
     def write(self, df: DataFrame, layer: str, table: str, spec: TableSpec | None = None) -> int:
         """Replace ``layer.table`` with ``df`` and return the number of rows written.
 
+        The rows are counted while they are written (an observed metric), so
+        no second pass over the table is needed.
+
         With a ``spec`` the columns are bound by name to the declared types and
         strings wider than their declared width fail the write.
         """
         self.ensure_layer(layer)
         if spec is not None:
             df = conform(df, spec, by_position=False)
-        (df.write.mode("overwrite").format("parquet")
+        written = Observation(f"{layer}.{table}")
+        (df.observe(written, F.count(F.lit(1)).alias("rows"))
+           .write.mode("overwrite").format("parquet")
            .option("path", self.location(layer, table))
            .saveAsTable(f"{layer}.{table}"))
         self.spark.catalog.refreshTable(f"{layer}.{table}")
-        return self.spark.read.parquet(self.location(layer, table)).count()
+        return int(written.get["rows"])
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(f"{layer}.{table}")
