@@ -43,7 +43,15 @@ def silver_frame(spark: SparkSession, source_dir: str, name: str,
 
 
 def gold_frames(spark: SparkSession, source_dir: str, as_of: _dt.datetime | str = REFERENCE_AS_OF) -> Gold:
-    return build_gold({name: silver_frame(spark, source_dir, name, as_of) for name in SOURCE_BY_NAME})
+    """The star schema built lazily from the extracts; only the parts a report uses are constructed."""
+    built: dict[str, DataFrame] = {}
+
+    def silver(name: str) -> DataFrame:
+        if name not in built:
+            built[name] = silver_frame(spark, source_dir, name, as_of)
+        return built[name]
+
+    return build_gold(silver)
 
 
 # -- exploratory reports ----------------------------------------------------

@@ -7,7 +7,7 @@ repeats the rows it joins; the fan-out checks exist to report that.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,17 +108,55 @@ def fact_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFra
     return with_product.select(*FACT_SALES_COLUMNS)
 
 
-@dataclass(frozen=True)
 class Gold:
-    """The star schema: two dimensions and the fact."""
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
-
-
-def build_gold(silver: dict[str, DataFrame]) -> Gold:
-    """Build the star schema from the six silver tables (by source name)."""
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    fact = fact_sales(silver["crm_sales_details"], customers, products)
-    return Gold(customers, products, fact)
+    """The star schema: two dimensions and the fact.
+
+    Each part is a DataFrame, or a function that builds it; a builder runs
+    the first time its part is used, so a report over one dimension never
+    constructs the other parts.
+    """
+
+    def __init__(self, dim_customers: DataFrame | Callable[[], DataFrame],
+                 dim_products: DataFrame | Callable[[], DataFrame],
+                 fact_sales: DataFrame | Callable[[], DataFrame]):
+        self._parts = {"dim_customers": dim_customers, "dim_products": dim_products, "fact_sales": fact_sales}
+
+    def _part(self, name: str) -> DataFrame:
+        part = self._parts[name]
+        if not isinstance(part, DataFrame):
+            part = self._parts[name] = part()
+        return part
+
+    @property
+    def dim_customers(self) -> DataFrame:
+        return self._part("dim_customers")
+
+    @property
+    def dim_products(self) -> DataFrame:
+        return self._part("dim_products")
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self._part("fact_sales")
+
+
+def build_gold(silver: Mapping[str, DataFrame] | Callable[[str], DataFrame]) -> Gold:
+    """The star schema over the six silver tables, given by source name.
+
+    ``silver`` is a mapping or a function of the source name; with a function
+    a silver table is only built when a part of the schema needs it.
+    """
+    table = silver if callable(silver) else silver.__getitem__
+    gold: Gold
+
+    def customers() -> DataFrame:
+        return dim_customers(table("crm_cust_info"), table("erp_cust_az12"), table("erp_loc_a101"))
+
+    def products() -> DataFrame:
+        return dim_products(table("crm_prd_info"), table("erp_px_cat_g1v2"))
+
+    def fact() -> DataFrame:
+        return fact_sales(table("crm_sales_details"), gold.dim_customers, gold.dim_products)
+
+    gold = Gold(customers, products, fact)
+    return gold
