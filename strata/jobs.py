@@ -414,3 +414,7 @@ def streaming_revenue_by_category(spark: SparkSession, source_dir: str) -> DataF
         wh.read_files("gold", "dim_customers"), target,
         wh.location("_checkpoints", "revenue_by_category"), REFERENCE_AS_OF)
     return spark.read.parquet(target).orderBy(F.col("total_per_category").desc_nulls_last())
+
+
+def sales_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_over_time(gold_frames(spark, source_dir))

@@ -217,3 +217,20 @@ def single_order_customers(gold: Gold, n: int = 3) -> DataFrame:
     return (ranked.join(names, "customer_key", "left")
             .select("customer_key", _full_name(), "totalorder_per_customer", "ranking")
             .orderBy("ranking", F.col("customer_key").asc_nulls_first()))
+
+
+# -- change over time -------------------------------------------------------
+
+def sales_over_time(gold: Gold) -> DataFrame:
+    """Revenue, distinct customers and units per order month, oldest first.
+
+    Lines without a valid order date form one NULL month, listed first.  The
+    month is the first day of the order date's calendar month.  Months are
+    few, so the grouping is a partial aggregate; the distinct customers are
+    counted per month from a partial de-duplication of (month, customer).
+    """
+    monthly = gold.fact_sales.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
+        F.sum("sales").alias("total_sales"),
+        F.count_distinct("customer_key").alias("total_customers"),
+        F.sum("quantity").alias("total_quantity"))
+    return monthly.orderBy(F.col("order_month").asc_nulls_first())

@@ -30,6 +30,7 @@ ORDER_KEYS = {
     "preview_amount_repair": ["sls_sales", "sls_quantity", "sls_price"],
     "preview_gender_sources": ["cst_gender", "gen"],
     "streaming_revenue_by_category": ["total_per_category"],
+    "sales_over_time": ["order_month"],
 }
 
 
