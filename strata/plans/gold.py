@@ -16,9 +16,12 @@ from strata.functions import join_key, prefer_source
 from strata.operators import current_rows, lookup_key, with_dense_key
 from strata.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 
-# Customers are numbered in buckets of this many consecutive ids.
-CUSTOMER_KEY_BUCKET = 4096
-# Products are numbered per start date and leading characters of the product number.
+# Customers are numbered in buckets of this many consecutive ids, and bucket
+# offsets are summed per block of this many ids.
+CUSTOMER_KEY_BUCKET = 1 << 14
+CUSTOMER_KEY_BLOCK = 1 << 26
+# Products are numbered per start date and leading characters of the product
+# number; bucket offsets are summed per start date.
 PRODUCT_KEY_PREFIX = 8
 
 
@@ -43,7 +46,7 @@ def customer_join(customers: DataFrame, demographics: DataFrame, locations: Data
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
-                  bucket_width: int = CUSTOMER_KEY_BUCKET) -> DataFrame:
+                  bucket_width: int = CUSTOMER_KEY_BUCKET, block_width: int = CUSTOMER_KEY_BLOCK) -> DataFrame:
     """Customer dimension numbered 1..N by customer id (ties by the remaining columns)."""
     rows = customer_join(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
@@ -58,7 +61,8 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     )
     order = [F.col(c).asc_nulls_first() for c in DIM_CUSTOMERS_COLUMNS[1:]]
     bucket = F.call_function("div", F.col("customer_id"), F.lit(bucket_width))
-    return with_dense_key(rows, "customer_key", order, [bucket])
+    block = F.call_function("div", F.col("customer_id"), F.lit(block_width))
+    return with_dense_key(rows, "customer_key", order, [bucket], outer=[block])
 
 
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -86,8 +90,8 @@ def dim_products(products: DataFrame, categories: DataFrame,
     lead = ["product_start_date", "product_number"]
     ties = [c for c in DIM_PRODUCTS_COLUMNS[1:] if c not in lead]
     order = [F.col(c).asc_nulls_first() for c in lead + ties]
-    buckets = [F.col("product_start_date"), F.substring(F.col("product_number"), 1, prefix_len)]
-    return with_dense_key(rows, "product_key", order, buckets)
+    buckets = [F.substring(F.col("product_number"), 1, prefix_len)]
+    return with_dense_key(rows, "product_key", order, buckets, outer=[F.col("product_start_date")])
 
 
 def fact_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:

@@ -26,10 +26,13 @@ def test_dense_key_equals_global_row_number(spark, seed, partitions, width):
     df = spark.createDataFrame(rows, "id long, tag string, uid int").repartition(partitions)
     order = [F.col("id").asc_nulls_first(), F.col("tag").asc_nulls_first(), F.col("uid").asc()]
     bucket = F.call_function("div", F.col("id"), F.lit(width))
+    block = F.call_function("div", F.col("id"), F.lit(width * 4))
     got = {r.uid: r.k for r in with_dense_key(df, "k", order, [bucket]).collect()}
+    two_level = {r.uid: r.k for r in with_dense_key(df, "k", order, [bucket], outer=[block]).collect()}
     expected = {r.uid: r.k for r in df.select("uid", F.row_number().over(Window.orderBy(*order)).alias("k"))
                 .collect()}
     assert got == expected
+    assert two_level == expected
 
 
 def test_dense_key_with_two_bucket_columns(spark):
@@ -40,7 +43,7 @@ def test_dense_key_with_two_bucket_columns(spark):
         F.col("d").cast("date").alias("d"), "key", "uid")
     order = [F.col("d").asc_nulls_first(), F.col("key").asc_nulls_first(), F.col("uid").asc()]
     got = {r.uid: r.k for r in with_dense_key(
-        df, "k", order, [F.col("d"), F.substring("key", 1, 3)]).collect()}
+        df, "k", order, [F.substring("key", 1, 3)], outer=[F.col("d")]).collect()}
     expected = {r.uid: r.k for r in df.select("uid", F.row_number().over(Window.orderBy(*order)).alias("k"))
                 .collect()}
     assert got == expected
