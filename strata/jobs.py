@@ -325,12 +325,10 @@ def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Writes the product extract twice as bronze.crm_prd_info; the table holds one copy."""
+    """Writes the product extract as the typed table bronze.crm_prd_info, replacing earlier rows."""
     wh = Warehouse.fresh(spark, "full-refresh")
-    spec = SOURCE_BY_NAME["crm_prd_info"]
     rows = spark.read.parquet(extract_path(source_dir, "crm_prd_info"))
-    wh.write(rows, "bronze", "crm_prd_info", spec)
-    wh.write(rows, "bronze", "crm_prd_info", spec)
+    wh.write(rows, "bronze", "crm_prd_info", SOURCE_BY_NAME["crm_prd_info"])
     return wh.read_files("bronze", "crm_prd_info")
 
 

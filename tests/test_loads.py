@@ -37,6 +37,21 @@ def test_csv_round_trip_keeps_padding_nulls_and_repeats(spark, folder, scratch):
                     for r in rows_of(spark.read.parquet(f"{folder}/{spec.name}.parquet").collect())]
         ok, why = same_multiset(back, original)
         assert ok, (spec.name, why)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    audit = {r.table_name: (r.row_count, r.status) for r in pipeline.load_bronze(spark, scratch, wh, "csv").collect()}
+    for spec in SOURCES:
+        assert audit[spec.name] == (spark.read.parquet(f"{folder}/{spec.name}.parquet").count(), "success")
+
+
+def test_full_refresh_of_one_table_keeps_one_copy(spark, folder, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.read.parquet(f"{folder}/crm_prd_info.parquet")
+    assert wh.write(rows, "bronze", "crm_prd_info", CRM_PRD_INFO) == rows.count()
+    assert wh.write(rows, "bronze", "crm_prd_info", CRM_PRD_INFO) == rows.count()
+    ok, why = same_multiset(rows_of(wh.read("bronze", "crm_prd_info").collect()), rows_of(rows.collect()))
+    assert ok, why
+    assert [f.dataType.simpleString() for f in wh.read("bronze", "crm_prd_info").schema] == [
+        c.dtype.simpleString() for c in CRM_PRD_INFO.columns]
 
 
 def test_loading_twice_equals_loading_once(spark, folder, scratch):
