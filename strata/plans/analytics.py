@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions import concat_nullsafe, int_div, truncated_mean, years_between
 from strata.operators import lower_count_rank, top_ranked
 from strata.plans.gold import Gold
+from strata.session import materialize
 
 
 def _desc(c: str) -> Column:
@@ -204,11 +205,14 @@ def single_order_customers(gold: Gold, n: int = 3) -> DataFrame:
     The rank is taken over every customer group before filtering.  The
     returned customers are those with the lowest revenue (then key), and
     their ranks are found by counting lower revenues across all groups, so no
-    global sort of the customers is needed.
+    global sort of the customers is needed.  The per-customer totals are read
+    twice (to choose the customers and to rank them), so they are written
+    once to the shared checkpoint folder instead of aggregating the fact
+    twice.
     """
-    per_key = gold.fact_sales.groupBy("customer_key").agg(
+    per_key = materialize(gold.fact_sales.groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("totalorder_per_customer"),
-        F.sum("sales").alias("_revenue"))
+        F.sum("sales").alias("_revenue")), "customer-totals")
     chosen = (per_key.where(F.col("totalorder_per_customer") == 1)
               .orderBy(F.col("_revenue").asc_nulls_first(), F.col("customer_key").asc_nulls_first())
               .limit(n))

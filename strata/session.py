@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the warehouse jobs: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions (a single hot
@@ -54,3 +54,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and return it read back.
+
+    Cuts the lineage of a result that is read more than once, so its inputs
+    are computed a single time; the files live in a new folder of the shared
+    checkpoint location, which survives the loss of any executor.
+    """
+    path = f"{new_workspace(df.sparkSession, label)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
