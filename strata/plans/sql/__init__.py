@@ -1,4 +1,4 @@
-"""Reference SQL of the warehouse and its queries, in DuckDB's dialect.
+"""Expected results of the warehouse and its queries as SQL, in DuckDB's dialect.
 
 ``warehouse.sql`` defines the silver and gold layers as common table
 expressions over views named after the six source extracts; every other file
@@ -19,13 +19,13 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have a reference statement."""
+    """Names of the queries that have an expected-result statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
                   if p.name.endswith(".sql") and p.name != _PRELUDE)
 
 
 def statement(name: str) -> str:
-    """The complete reference statement of one query."""
+    """The complete expected-result statement of one query."""
     body = _read(f"{name}.sql")
     if body.lstrip().upper().startswith("WITH"):
         return body

@@ -1,4 +1,4 @@
--- Reference statement of the warehouse layers for DuckDB, over views named
+-- Expected-result statement of the warehouse layers for DuckDB, over views named
 -- after the six source extracts.  Each report file holds the final SELECT
 -- that follows these definitions.
 WITH

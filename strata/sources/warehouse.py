@@ -10,6 +10,10 @@ from strata.session import new_workspace
 from strata.sources.extracts import conform
 
 
+# Location each catalog name was last pointed at, per Spark application.
+_POINTED: dict[tuple[str, str, str], str] = {}
+
+
 class Warehouse:
     """Tables of the layered warehouse.
 
@@ -18,6 +22,10 @@ class Warehouse:
     Parquet folder ``{root}/{layer}/{table}`` registered under
     ``{layer}.{table}``.  Writes are full refreshes: the table's earlier rows
     are replaced, so writing the same input twice leaves one copy.
+
+    Reading a table that the session's catalog does not know yet (for
+    example in a new application that resumes a refresh), or that points at
+    another warehouse's folder, registers it over this warehouse's files.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -57,9 +65,24 @@ class Warehouse:
            .option("path", self.location(layer, table))
            .saveAsTable(f"{layer}.{table}"))
         self.spark.catalog.refreshTable(f"{layer}.{table}")
+        _POINTED[self._key(layer, table)] = self.location(layer, table)
         return int(written.get["rows"])
 
+    def _key(self, layer: str, table: str) -> tuple[str, str, str]:
+        return (self.spark.sparkContext.applicationId, layer, table)
+
+    def register(self, layer: str, table: str) -> None:
+        """Point the catalog name ``layer.table`` at this warehouse's files of that table."""
+        self.ensure_layer(layer)
+        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
+        self.spark.sql(f"CREATE TABLE `{layer}`.`{table}` USING parquet "
+                       f"LOCATION '{self.location(layer, table)}'")
+        _POINTED[self._key(layer, table)] = self.location(layer, table)
+
     def read(self, layer: str, table: str) -> DataFrame:
+        if (_POINTED.get(self._key(layer, table)) != self.location(layer, table)
+                or not self.spark.catalog.tableExists(f"{layer}.{table}")):
+            self.register(layer, table)
         return self.spark.table(f"{layer}.{table}")
 
     def read_files(self, layer: str, table: str) -> DataFrame:

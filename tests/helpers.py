@@ -1,4 +1,4 @@
-"""Comparison of Spark results with the DuckDB reference statements."""
+"""Comparison of Spark results with the DuckDB expected-result statements."""
 
 from __future__ import annotations
 

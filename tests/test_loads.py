@@ -101,6 +101,9 @@ def test_refresh_resumes_at_the_first_unfinished_layer(spark, folder, scratch):
     # a run that stopped after bronze: mark bronze as completed
     pipeline._mark(wh, ["bronze"], AS_OF, "earlier-run")
     assert pipeline.completed_layers(wh, AS_OF) == ["bronze"]
+    # the resumed run starts in a fresh catalog, as a new application would
+    for spec in SOURCES:
+        spark.sql(f"DROP TABLE IF EXISTS bronze.{spec.name}")
     resumed = {(r.layer, r.table_name): r.row_count
                for r in pipeline.warehouse_refresh(spark, folder, wh, AS_OF, resume=True).collect()}
     assert pipeline.completed_layers(wh, AS_OF) == ["bronze", "silver", "gold"]

@@ -1,4 +1,4 @@
-"""Every job compared with its DuckDB reference statement.
+"""Every job compared with its DuckDB expected-result statement.
 
 Runs on the sf0.01 extracts and on the small folder of odd rows (NULLs,
 repeated rows and repeated keys).  Results are compared as multisets; reports
@@ -43,7 +43,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)
     got = rows_of(df.collect())
     rel = duck_over(folder).sql(sql.statement(name))
