@@ -1,8 +1,8 @@
 """Text rules.
 
-The source system compares text ignoring case and trailing spaces, and its
-TRIM removes spaces only (tabs and line breaks stay).  These helpers make that
-behaviour explicit so the same results come out of Spark's binary comparisons.
+The warehouse compares text keys and codes ignoring case and trailing spaces,
+and trims spaces only (tabs and line breaks stay).  These helpers make that
+behaviour explicit on top of Spark's binary string comparisons.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def sql_length(c: Column | str) -> Column:
 def untrimmed(c: Column | str, strict: bool = False) -> Column:
     """True when a value carries padding.
 
-    By default trailing spaces never matter, so a value is flagged exactly when
-    it starts with a space and is not all spaces.  ``strict=True`` flags any
+    By default trailing spaces never matter (as in key comparisons), so a
+    value is flagged exactly when it starts with a space and is not all spaces.  ``strict=True`` flags any
     leading or trailing space.  NULL is never flagged.
     """
     c = col(c)
