@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strata.plans.gold import Gold
 from strata.schemas import TableSpec
 from strata.session import new_workspace
 from strata.sources.extracts import conform
@@ -85,6 +86,11 @@ class Warehouse:
             self.register(layer, table)
         return self.spark.table(f"{layer}.{table}")
 
+    def gold(self) -> Gold:
+        """The stored star schema, for running reports without rebuilding any layer."""
+        return Gold(lambda: self.read("gold", "dim_customers"), lambda: self.read("gold", "dim_products"),
+                    lambda: self.read("gold", "fact_sales"))
+
     def read_files(self, layer: str, table: str) -> DataFrame:
         """The table's current files, independent of later catalog changes."""
         return self.spark.read.parquet(self.location(layer, table))

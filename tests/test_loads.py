@@ -116,3 +116,16 @@ def test_refresh_resumes_at_the_first_unfinished_layer(spark, folder, scratch):
     again = {(r.layer, r.table_name): r.row_count
              for r in pipeline.warehouse_refresh(spark, folder, fresh_wh, AS_OF).collect()}
     assert again == full
+
+
+def test_reports_on_the_stored_star_schema_equal_the_lazy_ones(spark, folder, scratch):
+    from strata import jobs
+    from strata.plans import analytics
+    wh = Warehouse(spark, scratch)
+    pipeline.warehouse_refresh(spark, folder, wh, AS_OF)
+    for report in (analytics.revenue_by_category, analytics.top_customers, analytics.kpi_summary,
+                   analytics.single_order_customers):
+        stored = rows_of(report(wh.gold()).collect())
+        lazy = rows_of(report(jobs.gold_frames(spark, folder)).collect())
+        ok, why = same_multiset(stored, lazy)
+        assert ok, (report.__name__, why)
