@@ -52,3 +52,13 @@ def test_parquet_scans_read_only_needed_columns(spark, folder):
     text = jobs.order_date_range(spark, folder)._jdf.queryExecution().executedPlan().toString()
     sales_scans = [line for line in text.splitlines() if "crm_sales_details" in line]
     assert sales_scans and all("sls_sales" not in line for line in sales_scans)
+
+
+@pytest.mark.parametrize("part", ["dim_customers", "dim_products", "fact_sales"])
+def test_only_aggregated_counts_meet_in_one_task(spark, folder, part):
+    """Every single-partition exchange in the star schema sits directly on an aggregate (bucket counts)."""
+    lines = plan_of(getattr(jobs.gold_frames(spark, folder), part)).splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles
+    for i in singles:
+        assert "HashAggregate" in lines[i + 1], lines[i + 1]
