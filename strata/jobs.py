@@ -393,11 +393,12 @@ def arriving_sales(source_dir: str) -> str:
 
 
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the order-line files into the silver sales table and returns that table."""
     wh = Warehouse.fresh(spark, "sales-stream")
     target = wh.location("silver", "crm_sales_details")
     streaming.incremental_sales_load(spark, arriving_sales(source_dir), target,
                                      wh.location("_checkpoints", "silver_crm_sales_details"), REFERENCE_AS_OF)
-    return spark.read.parquet(target)
+    return wh.read("silver", "crm_sales_details")
 
 
 def streaming_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
