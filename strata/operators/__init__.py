@@ -5,7 +5,8 @@ table's columns, so the same rule serves the raw and the cleansed layer.
 """
 
 from strata.operators.checks import (
-    amount_mismatch, bad_int_dates, date_outliers, distinct_values, duplicate_keys,
+    amount_mismatch, bad_int_dates, count_offending, date_outliers, distinct_values, duplicate_keys,
+    is_amount_mismatch, is_bad_int_date, is_date_outlier, is_negative_or_null, is_nonpositive, is_out_of_order,
     join_fanout, negative_or_null, nonpositive, null_count, out_of_order, untrimmed_values,
 )
 from strata.operators.dedup import keep_latest
@@ -15,7 +16,9 @@ from strata.operators.ranking import lower_count_rank, top_ranked
 from strata.operators.versions import close_ranges, current_rows
 
 __all__ = [
-    "amount_mismatch", "bad_int_dates", "date_outliers", "distinct_values", "duplicate_keys",
+    "amount_mismatch", "bad_int_dates", "count_offending", "date_outliers", "distinct_values", "duplicate_keys",
+    "is_amount_mismatch", "is_bad_int_date", "is_date_outlier", "is_negative_or_null", "is_nonpositive",
+    "is_out_of_order",
     "join_fanout", "negative_or_null", "nonpositive", "null_count", "out_of_order",
     "untrimmed_values", "keep_latest", "lookup_key", "with_dense_key", "not_in",
     "lower_count_rank", "top_ranked", "close_ranges", "current_rows",

@@ -50,23 +50,55 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _labelled(df.select(*cols), cols).distinct()
 
 
-def negative_or_null(df: DataFrame, col: str) -> DataFrame:
-    """Values below zero or NULL; zero passes."""
-    return df.where((F.col(col) < 0) | F.col(col).isNull()).select(col)
+# Row predicates of the checks.  Each is true exactly for an offending row (a
+# comparison with NULL counts as not offending), so a check's rows and its
+# count in a report come from the same rule.
 
+def is_negative_or_null(col: str) -> Column:
+    return (F.col(col) < 0) | F.col(col).isNull()
 
-def out_of_order(df: DataFrame, first: str, *later: str) -> DataFrame:
-    """Rows where ``first`` is after any of ``later`` (a comparison with NULL is not true)."""
+
+def is_out_of_order(first: str, *later: str) -> Column:
     cond: Column | None = None
     for c in later:
         term = F.col(first) > F.col(c)
         cond = term if cond is None else (cond | term)
-    return df.where(F.coalesce(cond, F.lit(False)))
+    return F.coalesce(cond, F.lit(False))
+
+
+def is_nonpositive(col: str | Column) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(c <= 0, F.lit(False))
+
+
+def is_bad_int_date(col: str | Column, upper: int = 20500101) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce((F.length(c.cast("string")) < 8) | (c > F.lit(upper)), F.lit(False))
+
+
+def is_amount_mismatch(sales: str, quantity: str, price: str) -> Column:
+    product = F.col(quantity).cast("long") * F.col(price).cast("long")
+    return F.coalesce(product != F.col(sales).cast("long"), F.lit(False))
+
+
+def is_date_outlier(col: str, low: _dt.date, as_of: _dt.datetime | str) -> Column:
+    c = F.col(col)
+    return F.coalesce((c < F.lit(low)) | (c.cast("timestamp_ntz") > timestamp_literal(as_of)), F.lit(False))
+
+
+def negative_or_null(df: DataFrame, col: str) -> DataFrame:
+    """Values below zero or NULL; zero passes."""
+    return df.where(is_negative_or_null(col)).select(col)
+
+
+def out_of_order(df: DataFrame, first: str, *later: str) -> DataFrame:
+    """Rows where ``first`` is after any of ``later`` (a comparison with NULL is not true)."""
+    return df.where(is_out_of_order(first, *later))
 
 
 def nonpositive(df: DataFrame, col: str) -> DataFrame:
     """Values at most 0, with 0 shown as NULL."""
-    return df.where(F.col(col) <= 0).select(F.nullif(F.col(col), F.lit(0)).alias(col))
+    return df.where(is_nonpositive(col)).select(F.nullif(F.col(col), F.lit(0)).alias(col))
 
 
 def bad_int_dates(df: DataFrame, cols: Sequence[str], upper: int = 20500101) -> DataFrame:
@@ -76,21 +108,30 @@ def bad_int_dates(df: DataFrame, cols: Sequence[str], upper: int = 20500101) ->
     NULLs are not listed, and impossible 8-digit calendar days are not checked.
     """
     v = F.col("value")
-    bad = (F.length(v.cast("string")) < 8) | (v > F.lit(upper))
-    return (_labelled(df.select(*cols), cols).where(bad)
+    return (_labelled(df.select(*cols), cols).where(is_bad_int_date(v, upper))
             .select("column_name", F.nullif(v, F.lit(0)).alias("value")))
 
 
 def amount_mismatch(df: DataFrame, sales: str, quantity: str, price: str) -> DataFrame:
     """Rows whose amount differs from quantity times price (signed); NULLs never listed."""
-    product = F.col(quantity).cast("long") * F.col(price).cast("long")
-    return df.where(product != F.col(sales).cast("long"))
+    return df.where(is_amount_mismatch(sales, quantity, price))
 
 
 def date_outliers(df: DataFrame, col: str, low: _dt.date, as_of: _dt.datetime | str) -> DataFrame:
     """Rows whose date is before ``low`` or after the reference time; NULLs not listed."""
-    c = F.col(col)
-    return df.where((c < F.lit(low)) | (c.cast("timestamp_ntz") > timestamp_literal(as_of)))
+    return df.where(is_date_outlier(col, low, as_of))
+
+
+def count_offending(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """(check_name, violations) for several row predicates, counted in one pass over ``df``.
+
+    Several rules may share a name (for example one per column); their counts
+    are returned as separate rows and add up when grouped by name.
+    """
+    counted = df.agg(*[F.count_if(pred).alias(f"_c{i}") for i, (_, pred) in enumerate(rules)])
+    rows = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(f"_c{i}").alias("violations"))
+                     for i, (name, _) in enumerate(rules)])
+    return counted.select(F.inline(rows))
 
 
 def join_fanout(joined: DataFrame, key: str, count_name: str = "duplicates") -> DataFrame:
@@ -100,6 +141,8 @@ def join_fanout(joined: DataFrame, key: str, count_name: str = "duplicates") ->
 
 
 __all__ = [
-    "amount_mismatch", "bad_int_dates", "date_outliers", "distinct_values", "duplicate_keys",
+    "amount_mismatch", "bad_int_dates", "count_offending", "date_outliers", "distinct_values", "duplicate_keys",
+    "is_amount_mismatch", "is_bad_int_date", "is_date_outlier", "is_negative_or_null", "is_nonpositive",
+    "is_out_of_order",
     "join_fanout", "negative_or_null", "nonpositive", "null_count", "out_of_order", "untrimmed_values",
 ]

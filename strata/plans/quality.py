@@ -10,15 +10,19 @@ check in one Spark job.
 from __future__ import annotations
 
 import datetime as _dt
-from pyspark.sql import DataFrame
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
     join_key, map_aliases, map_codes, null_if_after, repair_amount, repair_price, strip_prefix, strip_separator,
+    untrimmed,
 )
 from strata.operators import (
-    amount_mismatch, bad_int_dates, close_ranges, date_outliers, distinct_values, duplicate_keys,
-    join_fanout, negative_or_null, nonpositive, not_in, null_count, out_of_order, untrimmed_values,
+    amount_mismatch, bad_int_dates, close_ranges, count_offending, date_outliers, distinct_values,
+    duplicate_keys, is_amount_mismatch, is_bad_int_date, is_date_outlier, is_negative_or_null, is_nonpositive,
+    is_out_of_order, join_fanout, negative_or_null, nonpositive, not_in, null_count, out_of_order,
+    untrimmed_values,
 )
 from strata.plans.gold import current_products, customer_join
 from strata.plans.silver import COUNTRY, ERP_GENDER, LEGACY_CUSTOMER_PREFIX
@@ -176,15 +180,38 @@ def _count_rows(name: str, df: DataFrame) -> DataFrame:
         F.lit(name).alias("check_name"), "violations")
 
 
-def _count_value(name: str, df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.lit(name).alias("check_name"), F.col(column).cast("long").alias("violations"))
+def _sales_rules(prefix_dates: bool = True) -> list[tuple[str, Column]]:
+    rules = [("check_untrimmed", untrimmed("sls_ord_num")),
+             ("check_date_sequence", is_out_of_order("sls_order_dt", "sls_ship_dt", "sls_due_dt")),
+             ("check_amount_mismatch", is_amount_mismatch("sls_sales", "sls_quantity", "sls_price"))]
+    if prefix_dates:
+        rules += [("check_nonpositive_dates", is_nonpositive("sls_order_dt"))]
+        rules += [("check_malformed_dates", is_bad_int_date(c, LATEST_PLAUSIBLE_INT_DATE))
+                  for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
+    return rules
+
+
+def _customer_rules() -> list[tuple[str, Column]]:
+    return [("check_null_keys", F.col("cst_id").isNull()),
+            ("check_untrimmed", untrimmed("cst_lastname")),
+            ("check_untrimmed", untrimmed("cst_firstname"))]
+
 
+def _product_rules() -> list[tuple[str, Column]]:
+    return [("check_invalid_cost", is_negative_or_null("prd_cost")),
+            ("check_inverted_ranges", is_out_of_order("prd_start_dt", "prd_end_dt")),
+            ("check_untrimmed", untrimmed("prd_nm"))]
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+
+def _birth_rules(as_of: _dt.datetime | str) -> list[tuple[str, Column]]:
+    return [("check_birthdates", is_date_outlier("bdate", OLDEST_PLAUSIBLE_BIRTH, as_of))]
+
+
+def _report(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("check_name").agg(F.sum("violations").cast("long").alias("violations"))
 
 
 def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
@@ -193,50 +220,41 @@ def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
 
     Raw checks read the bronze tables; the orphan and join checks read silver
     tables as the warehouse uses them.  The orphan count is taken before the
-    check's display limit.
+    check's display limit.  All row-level checks of one table are counted in
+    a single pass over it, so the order lines are scanned once for five
+    checks; only the checks that group or join have plans of their own.
     """
     b, s = bronze, silver
-    parts = [
-        _count_value("check_null_keys", check_null_keys(b["crm_cust_info"]), "nulls"),
+    return _report([
+        count_offending(b["crm_sales_details"], _sales_rules()),
+        count_offending(b["crm_cust_info"], _customer_rules()),
+        count_offending(b["crm_prd_info"], _product_rules()),
+        count_offending(b["erp_cust_az12"], _birth_rules(as_of)),
         _count_rows("check_duplicate_customers", check_duplicate_customers(b["crm_cust_info"])),
         _count_rows("check_duplicate_products", check_duplicate_products(b["crm_prd_info"])),
-        _count_rows("check_untrimmed", check_untrimmed(b["crm_cust_info"], b["crm_prd_info"],
-                                                       b["crm_sales_details"])),
-        _count_rows("check_invalid_cost", check_invalid_cost(b["crm_prd_info"])),
-        _count_rows("check_inverted_ranges", check_inverted_ranges(b["crm_prd_info"])),
         _count_rows("check_orphan_sales", orphan_sales(b["crm_sales_details"], s["crm_cust_info"])),
-        _count_rows("check_nonpositive_dates", check_nonpositive_dates(b["crm_sales_details"])),
-        _count_rows("check_malformed_dates", check_malformed_dates(b["crm_sales_details"])),
-        _count_rows("check_date_sequence", check_date_sequence(b["crm_sales_details"])),
-        _count_rows("check_amount_mismatch", check_amount_mismatch(b["crm_sales_details"])),
-        _count_rows("check_birthdates", check_birthdates(b["erp_cust_az12"], as_of)),
         _count_rows("check_customer_fanout", check_customer_fanout(
             s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])),
         _count_rows("check_product_fanout", check_product_fanout(s["crm_prd_info"], s["erp_px_cat_g1v2"])),
         _count_rows("check_uncategorised_products", check_uncategorised_products(
             s["crm_prd_info"], s["erp_px_cat_g1v2"])),
-    ]
-    return _union(parts)
+    ])
 
 
 def silver_quality_report(silver: dict[str, DataFrame], as_of: _dt.datetime | str) -> DataFrame:
     """The raw-data checks rerun on the silver tables: violations that survive cleansing.
 
     Some are expected to remain by design, such as repeated product versions,
-    product names with leading spaces and births before 1924.
+    product names with leading spaces and births before 1924.  Dates are real
+    dates in silver, so the date-sequence check compares them and a NULL date
+    never offends.
     """
     s = silver
-    parts = [
-        _count_value("check_null_keys", check_null_keys(s["crm_cust_info"]), "nulls"),
+    return _report([
+        count_offending(s["crm_sales_details"], _sales_rules(prefix_dates=False)),
+        count_offending(s["crm_cust_info"], _customer_rules()),
+        count_offending(s["crm_prd_info"], _product_rules()),
+        count_offending(s["erp_cust_az12"], _birth_rules(as_of)),
         _count_rows("check_duplicate_customers", check_duplicate_customers(s["crm_cust_info"])),
         _count_rows("check_duplicate_products", check_duplicate_products(s["crm_prd_info"])),
-        _count_rows("check_untrimmed", check_untrimmed(s["crm_cust_info"], s["crm_prd_info"],
-                                                       s["crm_sales_details"])),
-        _count_rows("check_invalid_cost", check_invalid_cost(s["crm_prd_info"])),
-        _count_rows("check_inverted_ranges", check_inverted_ranges(s["crm_prd_info"])),
-        _count_rows("check_amount_mismatch", check_amount_mismatch(s["crm_sales_details"])),
-        _count_rows("check_birthdates", check_birthdates(s["erp_cust_az12"], as_of)),
-        _count_rows("check_date_sequence", check_date_sequence(s["crm_sales_details"])),
-    ]
-    return _union(parts)
-
+    ])

@@ -62,3 +62,13 @@ def test_only_aggregated_counts_meet_in_one_task(spark, folder, part):
     assert singles
     for i in singles:
         assert "HashAggregate" in lines[i + 1], lines[i + 1]
+
+
+def test_quality_report_scans_the_order_lines_twice_at_most(spark, folder):
+    """One pass counts every row-level check; only the orphan check reads the lines again."""
+    from strata.plans import quality
+    bronze = {n: jobs.bronze_frame(spark, folder, n) for n in SILVER_TRANSFORMS}
+    silver = {n: SILVER_TRANSFORMS[n](bronze[n], jobs.REFERENCE_AS_OF) for n in SILVER_TRANSFORMS}
+    text = plan_of(quality.quality_report(bronze, silver, jobs.REFERENCE_AS_OF))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "crm_sales_details" in line]
+    assert 1 <= len(scans) <= 2
