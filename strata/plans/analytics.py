@@ -128,8 +128,8 @@ def kpi_report(gold: Gold) -> DataFrame:
         F.sum("quantity").alias("m2"),
         F.count("customer_key").alias("m5"),
     )
-    n_products = gold.dim_products.agg(F.count("product_key")).scalar()
-    n_customers = gold.dim_customers.agg(F.count("customer_key")).scalar()
+    n_products = gold.dim_products.agg(_dimension_rows()).scalar()
+    n_customers = gold.dim_customers.agg(_dimension_rows()).scalar()
     wide = fact.select("m0", "m1", "m2", n_products.alias("m3"), n_customers.alias("m4"), "m5")
     pairs = F.array(*[F.struct(F.lit(name).alias("measure_name"),
                                F.col(f"m{i}").cast("long").alias("measure_value"))
@@ -139,16 +139,22 @@ def kpi_report(gold: Gold) -> DataFrame:
 
 # -- breakdowns -------------------------------------------------------------
 
+def _dimension_rows() -> Column:
+    """Rows with a surrogate key.  Keys are never NULL, so every dimension row
+    counts, and the plan never needs to number the rows."""
+    return F.count(F.lit(1))
+
+
 def customers_by_country(gold: Gold) -> DataFrame:
-    return breakdown(gold.dim_customers, "country", F.count("customer_key"), "total_customers")
+    return breakdown(gold.dim_customers, "country", _dimension_rows(), "total_customers")
 
 
 def customers_by_gender(gold: Gold) -> DataFrame:
-    return breakdown(gold.dim_customers, "gender", F.count("customer_key"), "total_customers")
+    return breakdown(gold.dim_customers, "gender", _dimension_rows(), "total_customers")
 
 
 def products_by_category(gold: Gold) -> DataFrame:
-    return breakdown(gold.dim_products, "category", F.count("product_key"), "total_products")
+    return breakdown(gold.dim_products, "category", _dimension_rows(), "total_products")
 
 
 def avg_cost_by_category(gold: Gold) -> DataFrame:
