@@ -52,3 +52,9 @@ def day_before(c: Column | str) -> Column:
 def years_between(start: Column | str, end: Column | str) -> Column:
     """Calendar-year boundaries crossed: 2010-12-31 to 2011-01-01 gives 1."""
     return (F.year(col(end)) - F.year(col(start))).cast("int")
+
+
+def months_between_calendar(start: Column | str, end: Column | str) -> Column:
+    """Calendar-month boundaries crossed: 2020-01-31 to 2020-02-01 gives 1."""
+    s, e = col(start), col(end)
+    return ((F.year(e) * 12 + F.month(e)) - (F.year(s) * 12 + F.month(s))).cast("int")

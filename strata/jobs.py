@@ -417,3 +417,7 @@ def streaming_revenue_by_category(spark: SparkSession, source_dir: str) -> DataF
 
 def sales_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.sales_over_time(gold_frames(spark, source_dir))
+
+
+def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_report(gold_frames(spark, source_dir), REFERENCE_AS_OF)

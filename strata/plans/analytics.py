@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import concat_nullsafe, int_div, truncated_mean, years_between
+from strata.functions import (
+    concat_nullsafe, int_div, months_between_calendar, timestamp_literal, truncated_mean, years_between,
+)
 from strata.operators import lower_count_rank, top_ranked
 from strata.plans.gold import Gold
 from strata.session import materialize
@@ -244,3 +246,51 @@ def sales_over_time(gold: Gold) -> DataFrame:
         F.count_distinct("customer_key").alias("total_customers"),
         F.sum("quantity").alias("total_quantity"))
     return monthly.orderBy(F.col("order_month").asc_nulls_first())
+
+
+# -- customer summary -------------------------------------------------------
+
+# A customer buying over at least this many months is established; an
+# established customer spending more than VIP_SALES is a VIP.
+ESTABLISHED_MONTHS = 12
+VIP_SALES = 5000
+
+
+def customer_report(gold: Gold, as_of: str, established_months: int = ESTABLISHED_MONTHS,
+                    vip_sales: int = VIP_SALES) -> DataFrame:
+    """One row per customer who bought: orders, revenue, units, products, timing and a segment.
+
+    Month and year counts are calendar boundaries crossed.  ``lifespan_months``
+    runs from the first to the last order, ``recency_months`` from the last
+    order to ``as_of`` and ``age`` from the birth date to ``as_of``.  Averages
+    are truncated; the monthly spend of a customer active within one month is
+    the total.  Segment: 'VIP' when established (lifespan of at least
+    ``established_months``) and revenue above ``vip_sales``, 'Regular' when
+    established otherwise, else 'New'.  The fact is aggregated per customer
+    key before the join to the dimension.
+    """
+    per_key = gold.fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.count_distinct("order_number").alias("total_orders"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.count_distinct("product_key").alias("total_products"),
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("last_order_date"))
+    customers = gold.dim_customers.select("customer_key", "customer_number", "first_name", "last_name",
+                                          "birthday_date")
+    today = timestamp_literal(as_of).cast("date")
+    lifespan = months_between_calendar("_first", "last_order_date")
+    established = F.coalesce(lifespan >= established_months, F.lit(False))
+    segment = (F.when(established & F.coalesce(F.col("total_sales") > vip_sales, F.lit(False)), F.lit("VIP"))
+               .when(established, F.lit("Regular")).otherwise(F.lit("New")))
+    return per_key.join(customers, "customer_key", "left").select(
+        "customer_key", "customer_number", _full_name(),
+        years_between("birthday_date", today).alias("age"),
+        segment.alias("segment"),
+        "total_orders", "total_sales", "total_quantity", "total_products", "last_order_date",
+        lifespan.alias("lifespan_months"),
+        months_between_calendar("last_order_date", today).alias("recency_months"),
+        int_div("total_sales", "total_orders").alias("avg_order_value"),
+        F.when(lifespan == 0, F.col("total_sales"))
+         .otherwise(int_div("total_sales", lifespan)).cast("long").alias("avg_monthly_spend"),
+    )
