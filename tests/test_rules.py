@@ -171,3 +171,34 @@ def test_top_five_with_ties(spark):
     assert [r.r for r in got] == [1, 2, 3, 4, 5, 5]
     asc = top_ranked(df, "v", 2, "r", ascending=True).orderBy("r", "k").collect()
     assert [(r.v, r.r) for r in asc] == [(4, 1), (5, 2), (5, 2)]
+
+
+def test_calendar_months_count_boundaries(spark):
+    from strata.functions import months_between_calendar
+    df = spark.createDataFrame([(dt.date(2020, 1, 31), dt.date(2020, 2, 1)), (dt.date(2020, 2, 1), dt.date(2021, 2, 28)),
+                                (None, dt.date(2020, 1, 1))], "a date, b date")
+    assert [r[0] for r in df.select(months_between_calendar("a", "b")).collect()] == [1, 12, None]
+
+
+def test_customer_segments(spark):
+    from strata.plans import analytics
+    from strata.plans.gold import Gold
+    # made-up dimension and fact rows: four customers with different histories
+    dims = spark.createDataFrame([(k, f"CU{k}", "A", "B", dt.date(1980, 6, 1)) for k in (1, 2, 3, 4)],
+                                 "customer_key long, customer_number string, first_name string, last_name string, "
+                                 "birthday_date date")
+    fact = spark.createDataFrame([
+        ("SO1", 1, 1, dt.date(2023, 1, 5), 3000, 1), ("SO2", 1, 2, dt.date(2024, 1, 5), 3000, 1),
+        ("SO3", 2, 1, dt.date(2023, 1, 5), 100, 1), ("SO4", 2, 1, dt.date(2024, 2, 5), 100, 1),
+        ("SO5", 3, 1, dt.date(2024, 6, 5), 9000, 3),
+        ("SO6", 4, 1, dt.date(2023, 1, 5), None, 1), ("SO7", 4, 1, dt.date(2024, 3, 5), None, 1),
+        ("SO8", None, 1, dt.date(2024, 3, 5), 50, 1),
+    ], "order_number string, customer_key long, product_key long, order_date date, sales int, quantity int")
+    rows = {r.customer_key: r for r in analytics.customer_report(Gold(dims, None, fact), AS_OF).collect()}
+    assert set(rows) == {1, 2, 3, 4}
+    assert (rows[1].segment, rows[1].lifespan_months, rows[1].total_sales, rows[1].avg_order_value) == (
+        "VIP", 12, 6000, 3000)
+    assert (rows[2].segment, rows[2].avg_monthly_spend) == ("Regular", 200 // 13)
+    assert (rows[3].segment, rows[3].avg_monthly_spend, rows[3].recency_months) == ("New", 9000, 7)
+    assert (rows[4].segment, rows[4].total_sales) == ("Regular", None)
+    assert rows[1].age == 45 and rows[1].full_name == "A B"
