@@ -266,7 +266,9 @@ def customer_report(gold: Gold, as_of: str, established_months: int = ESTABLISHE
     are truncated; the monthly spend of a customer active within one month is
     the total.  Segment: 'VIP' when established (lifespan of at least
     ``established_months``) and revenue above ``vip_sales``, 'Regular' when
-    established otherwise, else 'New'.  The fact is aggregated per customer
+    established otherwise, else 'New'.  Silver keeps order dates later than
+    the reference time (years after 2050 are flagged, not repaired), so such
+    a customer's recency is negative.  The fact is aggregated per customer
     key before the join to the dimension.
     """
     per_key = gold.fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
