@@ -7,6 +7,7 @@ missing (a laptop or a unit test) is a private temporary folder chosen.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,21 +40,53 @@ def build_session(app_name: str = "strata", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from the session; when the session has none, a private temporary
-    folder is set as the checkpoint directory (local runs and tests only).
+    Read from ``spark.checkpoint.dir``.  Without that setting a private
+    temporary folder serves a ``local`` master (a laptop or a unit test); on
+    a cluster every executor would write to its own disk, so it is refused.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not is_local(sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="strata-checkpoints-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
+def is_local(master: str) -> bool:
+    """True for masters that run driver and executors in one process."""
+    return re.fullmatch(r"local(\[[^\]]*\])?", master) is not None
+
+
+# Folders made by this process, by application, until they are discarded.
+_WORKSPACES: dict[str, list[str]] = {}
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
+    _WORKSPACES.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def discard_workspaces(spark: SparkSession) -> int:
+    """Delete the job folders that this process made in this application; returns how many.
+
+    Call it once the results of the jobs have been used or written elsewhere:
+    DataFrames that read those folders cannot run afterwards.
+    """
+    paths = _WORKSPACES.pop(spark.sparkContext.applicationId, [])
+    for path in paths:
+        delete_folder(spark, path)
+    return len(paths)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the file system that Spark uses for it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -65,4 +98,4 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = f"{new_workspace(df.sparkSession, label)}/data"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
