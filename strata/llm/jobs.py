@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.bpe import decode_documents, encode_documents
 from strata.llm.exact_dedup import label_duplicates
 from strata.llm.sharding import interleaved_shards
 from strata.llm.token_files import read_token_files, write_token_files
+from strata.llm.warc import read_archives, write_archives
 from strata.session import new_workspace
 
 
@@ -29,6 +31,20 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(files)
 
 
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and report each record as read back from them."""
+    index = write_archives(table(spark, folder, "pages"), new_workspace(spark, "web-archives"), date="2025-01-01T00:00:00Z")
+    return read_archives(index)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document: token count, and digests of the ids and of the decoded bytes."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    rows = decode_documents(encode_documents(table(spark, folder, "documents"), ranks), ranks)
+    return rows.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another one's text, and which row of each group stays."""
     return label_duplicates(table(spark, folder, "documents"))

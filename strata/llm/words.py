@@ -3,24 +3,15 @@
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Callable, Iterable
 
-# A space followed by more white space (or the end) may belong to a longer run.
-_RUNS = tuple(" " + c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace())
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+# Unicode's white space, as the split patterns of the tokenizers see it.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-
-def split_words(text: str) -> list[str]:
-    """Cut ``text`` into pieces whose tokens, one after another, are those of the text.
-
-    Holds for split patterns that let a token start with one space but never
-    run from other characters into a space.  Joining the pieces gives the text.
-    """
-    if text.endswith(" ") or any(map(text.__contains__, _RUNS)):
-        return _BEFORE_SPACE.split(text)
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+# Words with the space before them, and runs of white space.  Tokens never
+# cross from one piece into the next when the split pattern lets a token start
+# with one space and otherwise keeps white space apart.
+split_words = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").findall
 
 
 class WordMemory:
@@ -30,7 +21,7 @@ class WordMemory:
     emptied when the remembered pieces pass ``limit`` characters and id bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 24_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 20_000_000):
         self.encode, self.limit = encode, limit
         self.known: dict[str, bytes] = {}
         self.used = 0
