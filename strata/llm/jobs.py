@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.bpe import decode_documents, encode_documents
 from strata.llm.exact_dedup import label_duplicates
+from strata.llm.labelled import remainder
+from strata.llm.quality import fit_quality, quality_scores
 from strata.llm.sharding import interleaved_shards
 from strata.llm.token_files import read_token_files, write_token_files
+from strata.llm.toxicity import fit_toxicity, toxicity_scores
 from strata.llm.warc import read_archives, write_archives
 from strata.session import new_workspace
 
@@ -31,6 +34,30 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(files)
 
 
+# Scores from here on count as label 1.
+DECISION = 0.7
+
+
+def judged(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    """Scores with the decision, and whether the document was kept from the training."""
+    return scores.select("doc_id", (remainder("doc_id", folds) == held_out).alias("held_out"), "score",
+                         (F.col("score") >= DECISION).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out to measure the model."""
+    docs = table(spark, folder, "documents")
+    model = fit_toxicity(docs, table(spark, folder, "labels"), remainder("doc_id", 3) != 1)
+    return judged(toxicity_scores(docs, model), 3, 1)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out to measure the model."""
+    docs = table(spark, folder, "documents")
+    model = fit_quality(docs, table(spark, folder, "labels"), remainder("doc_id", 4) != 2)
+    return judged(quality_scores(docs, model), 4, 2)
+
+
 def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives and report each record as read back from them."""
     index = write_archives(table(spark, folder, "pages"), new_workspace(spark, "web-archives"), date="2025-01-01T00:00:00Z")
