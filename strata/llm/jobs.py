@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.bpe import decode_documents, encode_documents
 from strata.llm.exact_dedup import label_duplicates
+from strata.llm.jaccard_join import similar_documents
 from strata.llm.labelled import remainder
 from strata.llm.quality import fit_quality, quality_scores
 from strata.llm.sharding import interleaved_shards
@@ -77,6 +78,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return label_duplicates(table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word shingles, directly or through others."""
+    return similar_documents(table(spark, folder, "documents"), words=3, percent=90)
+
+
 def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt into eight shards with the same mixture of sources.
 
