@@ -2,8 +2,9 @@
 
 1. Equal shingle sets become one node.
 2. Every set is cut by hash into parts, more than two similar sets can differ
-   in, so similar sets agree in a whole part.  Sets that share a part, directly
-   or through others, form a candidate class.
+   in, so similar sets agree in whole parts.  Sets that share a part, directly
+   or through others, form a candidate class.  Only the most telling parts
+   are used, as many as make sure that one of them agrees.
 3. Each class is joined with itself by dual traversal of a signature tree.
 4. Links make components.
 """
@@ -27,6 +28,8 @@ from strata.session import materialize
 TASK_SHINGLES = 4_000_000
 # 64-bit words of a set's token bitmap, and children of a tree node.
 BITMAP_WORDS, FANOUT = 16, 8
+# Shingles in one of so many documents are common; documents counted at a time.
+COMMON, COUNTED = 2000, 4096
 
 
 def part_counts(size: int, percent: int) -> set[int]:
@@ -44,22 +47,29 @@ def part_counts(size: int, percent: int) -> set[int]:
     return out | {most}
 
 
-def part_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
+def part_keys(tokens: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Hashes of a set's parts.
 
-    Similar sets differ in fewer tokens than there are parts, so some parts
-    are equal.  Empty parts only count when they could be all the equal ones.
+    Similar sets differ in fewer tokens than there are parts, so at least
+    ``equal`` parts agree.  The parts with the fewest tokens outside ``common``
+    (sorted) say the least; up to ``equal - 1`` of them are left out.  Another
+    set may leave out more or fewer, but both keep the best part that agrees.
     """
     if len(tokens) * (100 - percent) < percent:
         return np.empty(0, np.uint64)  # similar sets of this size are equal
     keys, sums = [], np.concatenate([[np.uint64(0)], np.cumsum(mix(tokens))])
+    telling = np.ones(len(tokens), bool)
+    if len(common):
+        telling = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] != tokens
+    telling = np.concatenate([[0], np.cumsum(telling)])
     for parts in part_counts(len(tokens), percent):
-        at = np.searchsorted(tokens >> np.uint64(32), -(-(np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts)))
+        limits = (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts)
+        at = np.searchsorted(tokens >> np.uint64(32), limits)
         at[-1] = len(tokens)
         own = mix(np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32)) + sums[at[1:]] - sums[at[:-1]]
-        filled = at[1:] > at[:-1]
-        differing = min(len(tokens) * (100 - percent) // percent, int((parts - 1) / 1.125) - 1)
-        keys.append(mix(own if (~filled).sum() >= parts - differing else own[filled]))
+        worth = telling[at[1:]] - telling[at[:-1]]
+        equal = parts - min(len(tokens) * (100 - percent) // percent, int((parts - 1) / 1.125) - 1)
+        keys.append(mix(own[worth >= np.partition(worth, equal - 1)[equal - 1]]))
     return np.concatenate(keys)
 
 
@@ -155,6 +165,37 @@ def tree_join(sets: list[np.ndarray], classes: np.ndarray, percent: int) -> list
     return links
 
 
+def common_shingles(rows: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of the shingles that occur in at least one in ``COMMON`` documents.
+
+    All documents are counted, in runs of ``COUNTED`` at a time; a run reports the
+    shingles that are common in it.  A document of n shingles adds n, so at
+    most ``COMMON`` times the mean number of shingles are common in total:
+    that bounds the result, whatever the size of the corpus.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, docs = [], 0
+
+        def report() -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            often = n >= max(2, docs / COMMON)
+            return pa.record_batch([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+
+        for batch in batches:
+            for part in (batch.slice(at, 128) for at in range(0, batch.num_rows, 128)):
+                held += shingle_sets(part[0].to_pylist(), words)
+                docs += part.num_rows
+                if docs >= COUNTED:
+                    yield report()
+                    held, docs = [], 0
+        if docs:
+            yield report()
+
+    often = (rows.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= max(2, rows.count() / COMMON)).select("shingle").toPandas())
+    return np.sort(often.shingle.to_numpy(np.int64).view(np.uint64))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
                       task_shingles: int = TASK_SHINGLES) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of ``percent`` hundredths or more.
@@ -177,18 +218,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                 nodes = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets]
                 keys = []
                 for node, tokens in zip(nodes, sets):
-                    keys.append(None if node in seen or not len(tokens) else part_keys(tokens, percent).view(np.int64))
+                    keys.append(None if node in seen or not len(tokens) else part_keys(tokens, percent, common).view(np.int64))
                     seen.add(node)
                 yield pa.record_batch([part[0], pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
                                        pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "keys"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    common = common_shingles(rows, words)
     signed = materialize(rows.mapInArrow(sign, "doc_id long, n_shingles long, node long, keys array<long>"), "shingle-sets")
 
-    # Neighbours in each part's list of nodes connect all of its nodes.
+    # Links to the smallest node of a part connect all of its nodes.
     parts = signed.where("size(keys) > 0").select("node", F.explode("keys").alias("key"))
-    previous = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
-    classes = connected_components(parts.select(F.col("node").alias("a"), previous.alias("b")).where("a <> b"))
+    least = F.first("node").over(Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
+    classes = connected_components(parts.select(F.col("node").alias("a"), least.alias("b")).where("a <> b"))
     members = materialize(classes.join(
         signed.groupBy("node").agg(F.min_by("doc_id", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("doc_id"), F.first("n_shingles").alias("n")), "node"), "classes")
     links = joined_classes(rows, members, words, percent, task_shingles)

@@ -67,7 +67,8 @@ def test_similar_sets_share_a_part(percent):
             other = np.unique(np.concatenate([rng.permutation(tokens)[changes - added:], rng.integers(0, 1 << 63, added, np.uint64)]))
             common = len(np.intersect1d(tokens, other))
             if 100 * common >= percent * (len(tokens) + len(other) - common) and len(np.setxor1d(tokens, other)):
-                assert np.isin(part_keys(tokens, percent), part_keys(other, percent)).any(), (size, added)
+                for common in (tokens[:0], tokens, tokens[::2], tokens[:len(tokens) // 2]):
+                    assert np.isin(part_keys(tokens, percent, common), part_keys(other, percent, common)).any(), (size, added)
 
 
 def test_tree_join_finds_every_component():
