@@ -270,3 +270,13 @@ def joined_classes(rows: DataFrame, members: DataFrame, words: int, percent: int
 
     return (placed.join(rows, placed.doc_id.eqNullSafe(rows.doc_id)).select(placed["*"], "text")
             .groupBy("task").applyInPandas(join, "a long, b long"))
+
+
+def one_of_each_component(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates, in the same columns: of each component the smallest id stays.
+
+    Rows that repeat the smallest id all stay, and so do rows without an id.
+    """
+    found = similar_documents(docs, words, percent, id_col, text_col)
+    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
+    return docs.join(others, docs[id_col] == F.col("_other"), "left_anti")

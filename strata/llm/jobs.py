@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bpe import decode_documents, encode_documents
+from strata.llm.decontaminate import benchmark_leaks
 from strata.llm.exact_dedup import label_duplicates
 from strata.llm.jaccard_join import similar_documents
 from strata.llm.labelled import remainder
@@ -78,6 +79,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return label_duplicates(table(spark, folder, "documents"))
 
 
+def leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place where a document holds a benchmark item, whole but for a tenth of edits."""
+    return benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, directly or through others."""
     return similar_documents(table(spark, folder, "documents"), words=3, percent=90)

@@ -69,3 +69,15 @@ def score_texts(docs: DataFrame, score, id_col: str = "doc_id", text_col: str =
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep_scored(docs: DataFrame, score, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, in the same columns.  NULL text counts as empty."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                yield part.filter(pa.array(score([t or "" for t in part[at].to_pylist()]) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
