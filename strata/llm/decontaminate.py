@@ -70,10 +70,12 @@ class PassageIndex:
         # Bands are two steps wide and overlap by one, so k drifting diagonals lie within one band.
         step = self.edits[item] + 1
         band = diagonal // step
-        keys, hits = np.unique(np.concatenate([item << 40 | band, item << 40 | (band - 1)]), return_counts=True)
-        item = keys >> 40
+        keys, hits = np.unique(item << 40 | band, return_counts=True)
+        after = np.minimum(np.searchsorted(keys, keys + 1), len(keys) - 1)
+        hits = hits + np.where(keys[after] == keys + 1, hits[after], 0) if len(keys) else hits
+        item, band = keys >> 40, keys & ((1 << 40) - 1)
         enough = hits >= self.least[item]
-        item, band = item[enough], (keys & ((1 << 40) - 1))[enough]
+        item, band = item[enough], band[enough]
         return np.column_stack([item, band * (self.edits[item] + 1) - self.lengths.max()])
 
     def align(self, data: np.ndarray, item: int, diagonal: int) -> tuple[int, int, int] | None:
@@ -84,10 +86,14 @@ class PassageIndex:
         least is the best.
         """
         text, k = self.texts[item], int(self.edits[item])
-        width = 2 * (k + 1) + k
+        # Edits can lead up to k diagonals away from those of the shared q-grams.
+        diagonal, width = diagonal - k, 4 * k + 2
         lead = max(0, -diagonal)
         window = np.concatenate([np.zeros(lead, np.uint8), data[max(0, diagonal):max(0, diagonal + len(text) + width)]])
         window = np.pad(window, (0, max(0, len(text) + width - len(window))))
+        same = window.tobytes().find(text.tobytes())
+        if same >= 0:
+            return diagonal + same, diagonal + same + len(text), 0
         one, steps = 1 << 32, np.arange(width, dtype=np.int64) << 32
         row = np.arange(width, dtype=np.int64)
         for i, c in enumerate(text):
