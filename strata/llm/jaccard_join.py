@@ -30,6 +30,8 @@ TASK_SHINGLES = 4_000_000
 BITMAP_WORDS, FANOUT = 16, 8
 # Shingles in one of so many documents are common; documents counted at a time.
 COMMON, COUNTED = 2000, 4096
+# Size of the bitmap of documents that need a closer look.
+MEMBER_BITS = 1 << 23
 
 
 def part_counts(size: int, percent: int) -> set[int]:
@@ -243,6 +245,24 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def likely_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose id may be among ``members``, so that few other texts are moved for the join.
+
+    Ids are looked up by hash in a bitmap of fixed size; a false hit only costs time.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS))
+    taken = np.zeros(MEMBER_BITS, bool)
+    taken[members.select(slot.alias("slot")).distinct().toPandas().slot.to_numpy(np.int64)] = True
+    packed = np.packbits(taken)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch["slot"].to_numpy()
+            yield batch.select(["doc_id", "text"]).filter(pa.array((packed[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)))
+
+    return rows.withColumn("slot", slot).mapInArrow(select, "doc_id long, text string")
+
+
 def joined_classes(rows: DataFrame, members: DataFrame, words: int, percent: int, task_shingles: int) -> DataFrame:
     """Links ``a``-``b`` between similar nodes of the candidate classes.
 
@@ -268,6 +288,7 @@ def joined_classes(rows: DataFrame, members: DataFrame, words: int, percent: int
         found = tree_join([sets[i] for i in order], texts["class"].to_numpy()[order], percent)
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in found], columns=["a", "b"])
 
+    rows = likely_members(rows, members)
     return (placed.join(rows, placed.doc_id.eqNullSafe(rows.doc_id)).select(placed["*"], "text")
             .groupBy("task").applyInPandas(join, "a long, b long"))
 
