@@ -54,6 +54,13 @@ def years_between(start: Column | str, end: Column | str) -> Column:
     return (F.year(col(end)) - F.year(col(start))).cast("int")
 
 
+def full_years(start: Column | str, end: Column | str) -> Column:
+    """Completed years, as in an age: one less before the anniversary in the last year."""
+    s, e = col(start), col(end)
+    day = lambda c: F.month(c) * 100 + F.dayofmonth(c)
+    return (F.year(e) - F.year(s) - (day(e) < day(s)).cast("int")).cast("int")
+
+
 def months_between_calendar(start: Column | str, end: Column | str) -> Column:
     """Calendar-month boundaries crossed: 2020-01-31 to 2020-02-01 gives 1."""
     s, e = col(start), col(end)

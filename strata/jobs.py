@@ -104,6 +104,10 @@ def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.revenue_by_category(gold_frames(spark, source_dir))
 
 
+def revenue_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_by_product_line(gold_frames(spark, source_dir))
+
+
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.revenue_by_customer(gold_frames(spark, source_dir))
 

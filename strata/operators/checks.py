@@ -68,12 +68,13 @@ def is_out_of_order(first: str, *later: str) -> Column:
 
 def is_nonpositive(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c <= 0, F.lit(False))
+    return c <= 0
 
 
 def is_bad_int_date(col: str | Column, upper: int = 20500101) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce((F.length(c.cast("string")) < 8) | (c > F.lit(upper)), F.lit(False))
+    # Shorter than eight characters, the sign included; written so that files can be pruned by it.
+    return c.between(-999_999, 9_999_999) | (c > F.lit(upper))
 
 
 def is_amount_mismatch(sales: str, quantity: str, price: str) -> Column:
@@ -83,7 +84,7 @@ def is_amount_mismatch(sales: str, quantity: str, price: str) -> Column:
 
 def is_date_outlier(col: str, low: _dt.date, as_of: _dt.datetime | str) -> Column:
     c = F.col(col)
-    return F.coalesce((c < F.lit(low)) | (c.cast("timestamp_ntz") > timestamp_literal(as_of)), F.lit(False))
+    return (c < F.lit(low)) | (c > timestamp_literal(as_of).cast("date"))
 
 
 def negative_or_null(df: DataFrame, col: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
-    concat_nullsafe, int_div, months_between_calendar, timestamp_literal, truncated_mean, years_between,
+    concat_nullsafe, full_years, int_div, months_between_calendar, timestamp_literal, truncated_mean, years_between,
 )
 from strata.operators import lower_count_rank, top_ranked
 from strata.plans.gold import Gold
@@ -173,6 +173,17 @@ def revenue_by_category(gold: Gold) -> DataFrame:
     return breakdown(joined, "category", F.sum("_rev"), "total_per_category")
 
 
+def revenue_by_product_line(gold: Gold) -> DataFrame:
+    """Sales and units per product line and category, highest sales first.
+
+    Lines without a product form the group where both are NULL.
+    """
+    per_product = gold.fact_sales.groupBy("product_key").agg(F.sum("sales").alias("_rev"), F.sum("quantity").alias("_units"))
+    lines = gold.dim_products.select("product_key", "product_line", "category")
+    return (per_product.join(lines, "product_key", "left").groupBy("product_line", "category")
+            .agg(F.sum("_rev").alias("total_sales"), F.sum("_units").alias("total_quantity")).orderBy(_desc("total_sales")))
+
+
 def revenue_by_customer(gold: Gold) -> DataFrame:
     """Total sales per customer with the full name, highest first."""
     return (_per_customer(gold, F.sum("sales").alias("totalrevenue_per_customer"))
@@ -260,34 +271,34 @@ def customer_report(gold: Gold, as_of: str, established_months: int = ESTABLISHE
                     vip_sales: int = VIP_SALES) -> DataFrame:
     """One row per customer who bought: orders, revenue, units, products, timing and a segment.
 
-    Month and year counts are calendar boundaries crossed.  ``lifespan_months``
+    ``age`` is in full years at ``as_of``; month counts are calendar
+    boundaries crossed.  Order dates after ``as_of`` are mistakes: their lines
+    count in every total but not in the date measures.  ``lifespan_months``
     runs from the first to the last order, ``recency_months`` from the last
-    order to ``as_of`` and ``age`` from the birth date to ``as_of``.  Averages
-    are truncated; the monthly spend of a customer active within one month is
+    order to ``as_of``.  Averages are truncated; the monthly spend of a customer active within one month is
     the total.  Segment: 'VIP' when established (lifespan of at least
     ``established_months``) and revenue above ``vip_sales``, 'Regular' when
-    established otherwise, else 'New'.  Silver keeps order dates later than
-    the reference time (years after 2050 are flagged, not repaired), so such
-    a customer's recency is negative.  The fact is aggregated per customer
+    established otherwise, else 'New'.  The fact is aggregated per customer
     key before the join to the dimension.
     """
+    today = timestamp_literal(as_of).cast("date")
+    dated = F.when(F.col("order_date") <= today, F.col("order_date"))
     per_key = gold.fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
         F.count_distinct("product_key").alias("total_products"),
-        F.min("order_date").alias("_first"),
-        F.max("order_date").alias("last_order_date"))
+        F.min(dated).alias("_first"),
+        F.max(dated).alias("last_order_date"))
     customers = gold.dim_customers.select("customer_key", "customer_number", "first_name", "last_name",
                                           "birthday_date")
-    today = timestamp_literal(as_of).cast("date")
     lifespan = months_between_calendar("_first", "last_order_date")
     established = F.coalesce(lifespan >= established_months, F.lit(False))
     segment = (F.when(established & F.coalesce(F.col("total_sales") > vip_sales, F.lit(False)), F.lit("VIP"))
                .when(established, F.lit("Regular")).otherwise(F.lit("New")))
     return per_key.join(customers, "customer_key", "left").select(
         "customer_key", "customer_number", _full_name(),
-        years_between("birthday_date", today).alias("age"),
+        full_years("birthday_date", today).alias("age"),
         segment.alias("segment"),
         "total_orders", "total_sales", "total_quantity", "total_products", "last_order_date",
         lifespan.alias("lifespan_months"),

@@ -61,7 +61,7 @@ def _run_steps(layer: str, steps: Sequence[tuple[str, Callable[[], int]]]) -> li
             rows.append(AuditRow(layer, name, n, "success", started, time.monotonic() - t0))
         except Exception as exc:  # the failure is recorded and stops the batch
             rows.append(AuditRow(layer, name, None, "failed", started, time.monotonic() - t0,
-                                 type(exc).__name__, str(exc)[:2000]))
+                                 type(exc).__name__, str(exc)))
             break
     ok = all(r.status == "success" for r in rows)
     total = sum(r.row_count for r in rows if r.status == "success")

@@ -4,8 +4,8 @@
            CAST(sum(sales) AS BIGINT) AS total_sales,
            CAST(sum(quantity) AS BIGINT) AS total_quantity,
            CAST(count(DISTINCT product_key) AS BIGINT) AS total_products,
-           min(order_date) AS first_order,
-           max(order_date) AS last_order_date
+           min(order_date) FILTER (WHERE order_date <= DATE '2025-01-01') AS first_order,
+           max(order_date) FILTER (WHERE order_date <= DATE '2025-01-01') AS last_order_date
     FROM gold_fact_sales
     WHERE customer_key IS NOT NULL
     GROUP BY customer_key
@@ -18,7 +18,8 @@
 )
 SELECT customer_key, customer_number,
        coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS full_name,
-       CAST(2025 - year(birthday_date) AS INTEGER) AS age,
+       CAST(2025 - year(birthday_date)
+            - CASE WHEN month(birthday_date) * 100 + day(birthday_date) > 101 THEN 1 ELSE 0 END AS INTEGER) AS age,
        CASE WHEN coalesce(lifespan_months >= 12, false) AND coalesce(total_sales > 5000, false) THEN 'VIP'
             WHEN coalesce(lifespan_months >= 12, false) THEN 'Regular'
             ELSE 'New' END AS segment,

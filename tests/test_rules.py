@@ -201,4 +201,4 @@ def test_customer_segments(spark):
     assert (rows[2].segment, rows[2].avg_monthly_spend) == ("Regular", 200 // 13)
     assert (rows[3].segment, rows[3].avg_monthly_spend, rows[3].recency_months) == ("New", 9000, 7)
     assert (rows[4].segment, rows[4].total_sales) == ("Regular", None)
-    assert rows[1].age == 45 and rows[1].full_name == "A B"
+    assert rows[1].age == 44 and rows[1].full_name == "A B"
