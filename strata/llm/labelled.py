@@ -47,13 +47,17 @@ class Logistic:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> "Logistic":
-        """Newton steps on the penalised likelihood."""
+        """Newton steps on the penalised likelihood, halved while they would make it worse."""
         mean, scale = x.mean(0), x.std(0) + 1e-9
         a = cls._expand((x - mean) / scale)
+        loss = lambda w: np.logaddexp(0, a @ w).sum() - y @ (a @ w) + penalty / 2 * w @ w
         w = np.zeros(a.shape[1])
-        for _ in range(30):
+        for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-            w += np.linalg.solve((a.T * (p * (1 - p))) @ a + penalty * np.eye(len(w)), a.T @ (y - p) - penalty * w)
+            step = np.linalg.solve((a.T * (p * (1 - p))) @ a + penalty * np.eye(len(w)), a.T @ (y - p) - penalty * w)
+            while np.abs(step).max() > 1e-9 and loss(w + step) > loss(w):
+                step /= 2
+            w = w + step
         return cls(mean, scale, w)
 
     def __call__(self, x: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import remainder
+from strata.llm.labelled import Logistic, remainder
 from strata.llm.quality import fit_quality, quality_scores
 from strata.llm.toxicity import Restorer, ToxicityModel, character_counts, fit_toxicity, language_model, toxicity_scores
 
@@ -64,3 +64,11 @@ def test_restores_disguised_words(spark):
     assert [restore(w) for w in ("5tup1d", "m0r0n", "he11o", "hellllo", "p.e.o.p.l.e", "Plain,", "w0rd$")] == [
         "stupid", "moron", "hello", "hello", "people", "plain", "words"]
     assert ToxicityModel.words("a m o r o n b x") == ["amoronbx"] and ToxicityModel.words("so m o r o n it") == ["so", "moron", "it"]
+
+
+def test_calibration_settles_on_nearly_separable_data():
+    rng = np.random.default_rng(1)
+    y = (np.arange(4000) % 4 > 0).astype(int)
+    for spread in (0.0, 0.02, 0.3):
+        x = np.column_stack([rng.normal(0, spread, 4000) - y, rng.standard_t(2, 4000)])
+        assert ((Logistic.fit(x, y)(x) >= 0.5) == y).mean() > 0.9
