@@ -246,7 +246,7 @@ def check_uncategorised_products(spark: SparkSession, source_dir: str) -> DataFr
 def _write_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     wh = Warehouse.fresh(spark, f"bronze-{name}")
     wh.write(bronze_frame(spark, source_dir, name), "bronze", name)
-    return wh.read_files("bronze", name)
+    return wh.read("bronze", name)
 
 
 def bronze_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,7 +276,7 @@ def bronze_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
 def _write_silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     wh = Warehouse.fresh(spark, f"silver-{name}")
     wh.write(silver_frame(spark, source_dir, name), "silver", name, SILVER_BY_NAME[name])
-    return wh.read_files("silver", name)
+    return wh.read("silver", name)
 
 
 def silver_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -306,26 +306,26 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "gold-dim-customers")
     wh.write(gold.dim_customers(*_silver_customers(spark, source_dir)), "gold", "dim_customers")
-    return wh.read_files("gold", "dim_customers")
+    return wh.read("gold", "dim_customers")
 
 
 def gold_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "gold-dim-products")
     wh.write(gold.dim_products(silver_frame(spark, source_dir, "crm_prd_info"),
                                silver_frame(spark, source_dir, "erp_px_cat_g1v2")), "gold", "dim_products")
-    return wh.read_files("gold", "dim_products")
+    return wh.read("gold", "dim_products")
 
 
 def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores both dimensions and then the fact joined to them, so its keys name stored rows."""
     wh = Warehouse.fresh(spark, "gold-fact-sales")
-    g = gold_frames(spark, source_dir)
-    wh.write(g.dim_customers, "gold", "dim_customers")
-    wh.write(g.dim_products, "gold", "dim_products")
+    wh.write(gold.dim_customers(*_silver_customers(spark, source_dir)), "gold", "dim_customers")
+    wh.write(gold.dim_products(silver_frame(spark, source_dir, "crm_prd_info"),
+                               silver_frame(spark, source_dir, "erp_px_cat_g1v2")), "gold", "dim_products")
     fact = gold.fact_sales(silver_frame(spark, source_dir, "crm_sales_details"),
-                           wh.read_files("gold", "dim_customers"), wh.read_files("gold", "dim_products"))
+                           wh.read("gold", "dim_customers"), wh.read("gold", "dim_products"))
     wh.write(fact, "gold", "fact_sales")
-    return wh.read_files("gold", "fact_sales")
+    return wh.read("gold", "fact_sales")
 
 
 def table_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,7 +333,7 @@ def table_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "full-refresh")
     rows = spark.read.parquet(extract_path(source_dir, "crm_prd_info"))
     wh.write(rows, "bronze", "crm_prd_info", SOURCE_BY_NAME["crm_prd_info"])
-    return wh.read_files("bronze", "crm_prd_info")
+    return wh.read("bronze", "crm_prd_info")
 
 
 # -- layer loads and the whole refresh --------------------------------------
@@ -342,18 +342,24 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_bronze(spark, source_dir, Warehouse.fresh(spark, "load-bronze"))
 
 
+def _succeeded(audit: DataFrame) -> None:
+    """Stop with the name of the table whose load failed, if any."""
+    failed = audit.where("status != 'success' AND table_name != 'batch'").first()
+    if failed:
+        raise pipeline.LoadFailed(f"loading {failed.layer}.{failed.table_name} failed")
+
+
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "load-silver")
-    audit = pipeline.load_bronze(spark, source_dir, wh)
-    if audit.where("status != 'success'").count():
-        raise pipeline.LoadFailed("bronze load failed; silver not attempted")
+    _succeeded(pipeline.load_bronze(spark, source_dir, wh))
     return pipeline.load_silver(spark, wh, REFERENCE_AS_OF)
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse.fresh(spark, "publish-gold")
-    pipeline.load_bronze(spark, source_dir, wh)
-    pipeline.load_silver(spark, wh, REFERENCE_AS_OF)
+    """Publishes the star schema of a fresh warehouse, under catalog names of its own."""
+    wh = Warehouse.fresh(spark, "publish-gold", named=True)
+    _succeeded(pipeline.load_bronze(spark, source_dir, wh))
+    _succeeded(pipeline.load_silver(spark, wh, REFERENCE_AS_OF))
     return pipeline.publish_gold(spark, wh)
 
 
@@ -362,14 +368,15 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    pipeline.warehouse_refresh(spark, source_dir, Warehouse.fresh(spark, "profile"), REFERENCE_AS_OF)
-    return catalog.profile_tables(spark)
+    wh = Warehouse.fresh(spark, "profile")
+    pipeline.warehouse_refresh(spark, source_dir, wh, REFERENCE_AS_OF)
+    return catalog.profile_tables(wh)
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "profile-columns")
     wh.write(bronze_frame(spark, source_dir, "crm_cust_info"), "bronze", "crm_cust_info")
-    return catalog.profile_columns(spark, "bronze", "crm_cust_info")
+    return catalog.profile_columns(wh.read("bronze", "crm_cust_info"))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -377,16 +384,16 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     bronze = {n: bronze_frame(spark, source_dir, n) for n in SOURCE_BY_NAME}
     silver = {n: SILVER_TRANSFORMS[n](bronze[n], REFERENCE_AS_OF) for n in SOURCE_BY_NAME}
     wh.write(quality.quality_report(bronze, silver, REFERENCE_AS_OF), "audit", "quality_report")
-    return wh.read_files("audit", "quality_report")
+    return wh.read("audit", "quality_report")
 
 
 def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "silver-quality")
-    pipeline.load_bronze(spark, source_dir, wh)
-    pipeline.load_silver(spark, wh, REFERENCE_AS_OF)
+    _succeeded(pipeline.load_bronze(spark, source_dir, wh))
+    _succeeded(pipeline.load_silver(spark, wh, REFERENCE_AS_OF))
     silver = {n: wh.read("silver", n) for n in SOURCE_BY_NAME}
     wh.write(quality.silver_quality_report(silver, REFERENCE_AS_OF), "audit", "silver_quality_report")
-    return wh.read_files("audit", "silver_quality_report")
+    return wh.read("audit", "silver_quality_report")
 
 
 # -- streams ----------------------------------------------------------------
@@ -399,8 +406,7 @@ def arriving_sales(source_dir: str) -> str:
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the order-line files into the silver sales table and returns that table."""
     wh = Warehouse.fresh(spark, "sales-stream")
-    target = wh.location("silver", "crm_sales_details")
-    streaming.incremental_sales_load(spark, arriving_sales(source_dir), target,
+    streaming.incremental_sales_load(spark, arriving_sales(source_dir), wh,
                                      wh.location("_checkpoints", "silver_crm_sales_details"), REFERENCE_AS_OF)
     return wh.read("silver", "crm_sales_details")
 
@@ -411,12 +417,9 @@ def streaming_revenue_by_category(spark: SparkSession, source_dir: str) -> DataF
     g = gold_frames(spark, source_dir)
     wh.write(g.dim_customers, "gold", "dim_customers")
     wh.write(g.dim_products, "gold", "dim_products")
-    target = wh.location("gold", "revenue_by_category_live")
-    streaming.streaming_revenue_by_category(
-        spark, arriving_sales(source_dir), wh.read_files("gold", "dim_products"),
-        wh.read_files("gold", "dim_customers"), target,
-        wh.location("_checkpoints", "revenue_by_category"), REFERENCE_AS_OF)
-    return spark.read.parquet(target).orderBy(F.col("total_per_category").desc_nulls_last())
+    streaming.streaming_revenue_by_category(spark, arriving_sales(source_dir), wh,
+                                            wh.location("_checkpoints", "revenue_by_category"), REFERENCE_AS_OF)
+    return streaming.live_category_revenue(wh).orderBy(F.col("total_per_category").desc_nulls_last())
 
 
 def sales_over_time(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from strata.operators.checks import (
 from strata.operators.dedup import keep_latest
 from strata.operators.keys import lookup_key, with_dense_key
 from strata.operators.membership import not_in
+from strata.operators.numbering import with_position, with_stored_key
 from strata.operators.ranking import lower_count_rank, top_ranked
 from strata.operators.versions import close_ranges, current_rows
 
@@ -20,6 +21,7 @@ __all__ = [
     "is_amount_mismatch", "is_bad_int_date", "is_date_outlier", "is_negative_or_null", "is_nonpositive",
     "is_out_of_order",
     "join_fanout", "negative_or_null", "nonpositive", "null_count", "out_of_order",
-    "untrimmed_values", "keep_latest", "lookup_key", "with_dense_key", "not_in",
+    "untrimmed_values", "keep_latest", "lookup_key", "with_dense_key", "with_position", "with_stored_key",
+    "not_in",
     "lower_count_rank", "top_ranked", "close_ranges", "current_rows",
 ]

@@ -33,3 +33,9 @@ def with_position(df: DataFrame, order_by: Sequence[Column], name: str, label: s
     # One row per range, so the size is bounded by the number of shuffle partitions.
     return (stored.join(F.broadcast(starts), "_range")
             .select(*[stored[c] for c in df.columns], (F.col("_start") + F.col("_place")).alias(name)))
+
+
+def with_stored_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
+    """Number all rows 1..N in ``order_by`` order, as a new first column ``key``, by ``with_position``."""
+    placed = with_position(df, order_by, "_position", key)
+    return placed.select((F.col("_position") + 1).alias(key), *df.columns)

@@ -4,48 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.schemas import LAYERS
+from strata.sources import Warehouse
 
 
-def profile_tables(spark: SparkSession, layers: Sequence[str] = LAYERS) -> DataFrame:
-    """(table_schema, table_name, table_type, row_count) of every table and view in the layers.
+def profile_tables(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> DataFrame:
+    """(table_schema, table_name, table_type, row_count) of every table in the layers of ``warehouse``.
 
-    The listing comes from the session catalog; the row counts of all tables
-    are computed by one Spark job.
+    The row counts of all tables are computed by one Spark job.
     """
-    parts = []
+    out = warehouse.spark.createDataFrame(
+        [], "table_schema string, table_name string, table_type string, row_count bigint")
     for layer in layers:
-        if not spark.catalog.databaseExists(layer):
-            continue
-        for t in spark.catalog.listTables(dbName=layer):
-            if t.isTemporary:
-                continue
-            kind = "VIEW" if t.tableType == "VIEW" else "BASE TABLE"
-            parts.append(spark.table(f"`{layer}`.`{t.name}`").agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(layer).alias("table_schema"), F.lit(t.name).alias("table_name"),
-                                 F.lit(kind).alias("table_type"), "row_count"))
-    if not parts:
-        return spark.createDataFrame(
-            [], "table_schema string, table_name string, table_type string, row_count bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        for table in warehouse.tables(layer):
+            out = out.unionByName(
+                warehouse.read(layer, table).agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(layer).alias("table_schema"), F.lit(table).alias("table_name"),
+                        F.lit("BASE TABLE").alias("table_type"), "row_count"))
     return out
 
 
-def profile_columns(spark: SparkSession, layer: str, table: str) -> DataFrame:
+def profile_columns(table: DataFrame) -> DataFrame:
     """(column_name, ordinal_position, data_type, is_nullable, null_count) of one table.
 
     The NULL counts of all columns come from a single aggregate over the table.
     """
-    columns = spark.catalog.listColumns(f"`{layer}`.`{table}`")
-    nulls = spark.table(f"`{layer}`.`{table}`").agg(
-        *[F.count_if(F.col(f"`{c.name}`").isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
+    nulls = table.agg(*[F.count_if(F.col(f"`{c.name}`").isNull()).alias(f"n{i}")
+                        for i, c in enumerate(table.schema)])
     rows = F.array(*[F.struct(
         F.lit(c.name).alias("column_name"), F.lit(i + 1).alias("ordinal_position"),
-        F.lit(c.dataType).alias("data_type"), F.lit("YES" if c.nullable else "NO").alias("is_nullable"),
-        F.col(f"n{i}").cast("long").alias("null_count")) for i, c in enumerate(columns)])
+        F.lit(c.dataType.simpleString()).alias("data_type"),
+        F.lit("YES" if c.nullable else "NO").alias("is_nullable"),
+        F.col(f"n{i}").cast("long").alias("null_count")) for i, c in enumerate(table.schema)])
     return nulls.select(F.inline(rows))

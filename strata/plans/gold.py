@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import join_key, prefer_source
-from strata.operators import current_rows, lookup_key, with_dense_key
+from strata.operators import current_rows, lookup_key, with_dense_key, with_stored_key
 from strata.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 
-# Customers are numbered in buckets of this many consecutive ids, and bucket
+# Lazy dimensions: customers are numbered in buckets of this many consecutive ids, and bucket
 # offsets are summed per block of this many ids.
 CUSTOMER_KEY_BUCKET = 1 << 14
 CUSTOMER_KEY_BLOCK = 1 << 26
@@ -46,8 +46,13 @@ def customer_join(customers: DataFrame, demographics: DataFrame, locations: Data
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
-                  bucket_width: int = CUSTOMER_KEY_BUCKET, block_width: int = CUSTOMER_KEY_BLOCK) -> DataFrame:
-    """Customer dimension numbered 1..N by customer id (ties by the remaining columns)."""
+                  lazy: bool = False) -> DataFrame:
+    """Customer dimension numbered 1..N by customer id (ties by the remaining columns).
+
+    The rows are sorted and stored once for it, whatever the ids look like.
+    A ``lazy`` dimension gets the same numbers within the plan that reads it;
+    that suits one-off reports over ids that lie close together.
+    """
     rows = customer_join(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -60,8 +65,10 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("cst_create_date").alias("customer_creation_date"),
     )
     order = [F.col(c).asc_nulls_first() for c in DIM_CUSTOMERS_COLUMNS[1:]]
-    bucket = F.call_function("div", F.col("customer_id"), F.lit(bucket_width))
-    block = F.call_function("div", F.col("customer_id"), F.lit(block_width))
+    if not lazy:
+        return with_stored_key(rows, "customer_key", order)
+    bucket = F.call_function("div", F.col("customer_id"), F.lit(CUSTOMER_KEY_BUCKET))
+    block = F.call_function("div", F.col("customer_id"), F.lit(CUSTOMER_KEY_BLOCK))
     return with_dense_key(rows, "customer_key", order, [bucket], outer=[block])
 
 
@@ -72,9 +79,11 @@ def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return p.join(cat, F.col("_pk") == F.col("_ik"), "left").drop("_pk", "_ik")
 
 
-def dim_products(products: DataFrame, categories: DataFrame,
-                 prefix_len: int = PRODUCT_KEY_PREFIX) -> DataFrame:
-    """Product dimension of current versions, numbered by start date then product number."""
+def dim_products(products: DataFrame, categories: DataFrame, lazy: bool = False) -> DataFrame:
+    """Product dimension of current versions, numbered by start date then product number.
+
+    See ``dim_customers`` for ``lazy``.
+    """
     rows = current_products(products, categories).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -90,7 +99,9 @@ def dim_products(products: DataFrame, categories: DataFrame,
     lead = ["product_start_date", "product_number"]
     ties = [c for c in DIM_PRODUCTS_COLUMNS[1:] if c not in lead]
     order = [F.col(c).asc_nulls_first() for c in lead + ties]
-    buckets = [F.substring(F.col("product_number"), 1, prefix_len)]
+    if not lazy:
+        return with_stored_key(rows, "product_key", order)
+    buckets = [F.substring(F.col("product_number"), 1, PRODUCT_KEY_PREFIX)]
     return with_dense_key(rows, "product_key", order, buckets, outer=[F.col("product_start_date")])
 
 
@@ -154,10 +165,10 @@ def build_gold(silver: Mapping[str, DataFrame] | Callable[[str], DataFrame]) ->
     gold: Gold
 
     def customers() -> DataFrame:
-        return dim_customers(table("crm_cust_info"), table("erp_cust_az12"), table("erp_loc_a101"))
+        return dim_customers(table("crm_cust_info"), table("erp_cust_az12"), table("erp_loc_a101"), lazy=True)
 
     def products() -> DataFrame:
-        return dim_products(table("crm_prd_info"), table("erp_px_cat_g1v2"))
+        return dim_products(table("crm_prd_info"), table("erp_px_cat_g1v2"), lazy=True)
 
     def fact() -> DataFrame:
         return fact_sales(table("crm_sales_details"), gold.dim_customers, gold.dim_products)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from strata.plans.gold import dim_customers, dim_products, fact_sales
 from strata.plans.silver import SILVER_TRANSFORMS
 from strata.schemas import GOLD_OBJECTS, SILVER_BY_NAME, SOURCES, TableSpec
-from strata.sources import Warehouse, read_extract
+from strata.sources import Warehouse, extract_file, read_extract
 
 AUDIT_COLUMNS = "layer string, table_name string, row_count bigint, status string"
 AUDIT_LOG_SCHEMA = (AUDIT_COLUMNS + ", run_id string, started_at timestamp_ntz, duration_s double, "
@@ -87,8 +87,7 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt:
                 sources: Sequence[TableSpec] = SOURCES, run_id: str | None = None) -> DataFrame:
     """Load the raw extracts into bronze tables, in order, stopping at the first failure.
 
-    Each extract ``{source_dir}/{name}.{fmt}`` is read with its declared
-    schema; a value that does not fit its type or width fails that table.
+    Each extract (see ``extract_file``) is read with its declared schema; a value that does not fit its type or width fails that table.
     Returns (layer, table_name, row_count, status) per attempted table and batch.
     """
     return _short_audit(spark, _load_bronze(spark, source_dir, warehouse, fmt, sources, run_id))
@@ -96,11 +95,9 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt:
 
 def _load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt: str,
                  sources: Sequence[TableSpec], run_id: str | None) -> list[AuditRow]:
-    suffix = "csv" if fmt == "csv" else "parquet"
-
     def step(spec: TableSpec) -> Callable[[], int]:
         return lambda: warehouse.write(
-            read_extract(spark, f"{source_dir.rstrip('/')}/{spec.name}.{suffix}", spec, fmt), "bronze", spec.name)
+            read_extract(spark, extract_file(spark, source_dir, spec, fmt), spec, fmt), "bronze", spec.name)
 
     rows = _run_steps("bronze", [(s.name, step(s)) for s in sources])
     return _record(warehouse, rows, run_id or uuid.uuid4().hex)
@@ -148,12 +145,10 @@ def _as_of_text(as_of: _dt.datetime | str) -> str:
 
 def completed_layers(warehouse: Warehouse, as_of: _dt.datetime | str) -> list[str]:
     """Layers recorded as completed for this reference time, in load order."""
-    path = warehouse.location("audit", "layer_state")
-    try:
-        state = warehouse.spark.read.schema(STATE_SCHEMA).parquet(path)
-        done = {r.layer for r in state.where(F.col("as_of") == _as_of_text(as_of)).select("layer").collect()}
-    except Exception:  # no state written yet
+    if warehouse.current("audit", "layer_state") is None:
         return []
+    state = warehouse.read("audit", "layer_state")
+    done = {r.layer for r in state.where(F.col("as_of") == _as_of_text(as_of)).select("layer").collect()}
     out = []
     for layer in ("bronze", "silver", "gold"):
         if layer not in done:
@@ -163,10 +158,8 @@ def completed_layers(warehouse: Warehouse, as_of: _dt.datetime | str) -> list[st
 
 
 def _mark(warehouse: Warehouse, layers: Sequence[str], as_of: _dt.datetime | str, run_id: str) -> None:
-    spark = warehouse.spark
     rows = [(layer, _as_of_text(as_of), run_id, _now()) for layer in layers]
-    spark.createDataFrame(rows, STATE_SCHEMA).write.mode("overwrite").parquet(
-        warehouse.location("audit", "layer_state"))
+    warehouse.write(warehouse.spark.createDataFrame(rows, STATE_SCHEMA), "audit", "layer_state")
 
 
 class LoadFailed(RuntimeError):

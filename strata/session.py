@@ -83,10 +83,34 @@ def discard_workspaces(spark: SparkSession) -> int:
     return len(paths)
 
 
-def delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder through the file system that Spark uses for it."""
+def _file_system(spark: SparkSession, path: str):
+    """The file system that Spark uses for ``path``, and the path as it takes it."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    files, target = _file_system(spark, path)
+    if not files.exists(target):
+        return []
+    return [entry.getPath().getName() for entry in files.listStatus(target) if entry.isDirectory()]
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    files, old = _file_system(spark, source)
+    if not files.rename(old, _file_system(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

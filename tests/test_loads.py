@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.plans import catalog, pipeline
 from strata.schemas import CRM_PRD_INFO, SOURCES
 from strata.sources import Warehouse, read_extract, write_extract_csv
+from strata.sources.extracts import DELIVERED_FILES
 from tests.helpers import rows_of, same_multiset
 
 AS_OF = "2025-01-01 00:00:00"
@@ -101,9 +102,8 @@ def test_refresh_resumes_at_the_first_unfinished_layer(spark, folder, scratch):
     # a run that stopped after bronze: mark bronze as completed
     pipeline._mark(wh, ["bronze"], AS_OF, "earlier-run")
     assert pipeline.completed_layers(wh, AS_OF) == ["bronze"]
-    # the resumed run starts in a fresh catalog, as a new application would
-    for spec in SOURCES:
-        spark.sql(f"DROP TABLE IF EXISTS bronze.{spec.name}")
+    # the resumed run knows only the folder, as a new application would
+    wh = Warehouse(spark, scratch)
     resumed = {(r.layer, r.table_name): r.row_count
                for r in pipeline.warehouse_refresh(spark, folder, wh, AS_OF, resume=True).collect()}
     assert pipeline.completed_layers(wh, AS_OF) == ["bronze", "silver", "gold"]
@@ -111,7 +111,7 @@ def test_refresh_resumes_at_the_first_unfinished_layer(spark, folder, scratch):
     full = {(r.layer, r.table_name): r.row_count
             for r in pipeline.warehouse_refresh(spark, folder, fresh_wh, AS_OF).collect()}
     assert resumed == full and len(full) == 15
-    listed = {(r.table_schema, r.table_name) for r in catalog.profile_tables(spark).collect()}
+    listed = {(r.table_schema, r.table_name) for r in catalog.profile_tables(fresh_wh).collect()}
     assert listed == set(full)
     again = {(r.layer, r.table_name): r.row_count
              for r in pipeline.warehouse_refresh(spark, folder, fresh_wh, AS_OF).collect()}
@@ -129,3 +129,41 @@ def test_reports_on_the_stored_star_schema_equal_the_lazy_ones(spark, folder, sc
         lazy = rows_of(report(jobs.gold_frames(spark, folder)).collect())
         ok, why = same_multiset(stored, lazy)
         assert ok, (report.__name__, why)
+
+
+def test_failed_write_leaves_the_last_rows_readable(spark, scratch):
+    wh = Warehouse(spark, scratch, names="kept_")
+    good = spark.createDataFrame([(1, "AB-CD-1", "n", 1, "R", None, None)], CRM_PRD_INFO.ddl)
+    wh.write(good, "bronze", "crm_prd_info", CRM_PRD_INFO)
+    with pytest.raises(PySparkException, match="prd_line"):
+        wh.write(good.withColumn("prd_line", F.repeat(F.lit("R"), 11)), "bronze", "crm_prd_info", CRM_PRD_INFO)
+    for rows in (wh.read("bronze", "crm_prd_info"), spark.table("kept_bronze.crm_prd_info"),
+                 Warehouse(spark, scratch).read("bronze", "crm_prd_info")):
+        assert [r.prd_line for r in rows.collect()] == ["R"]
+    wh.write(good.withColumn("prd_line", F.lit("M")), "bronze", "crm_prd_info", CRM_PRD_INFO)
+    assert [r.prd_line for r in spark.table("kept_bronze.crm_prd_info").collect()] == ["M"]
+
+
+def test_warehouses_keep_apart(spark, folder, scratch):
+    from strata import jobs
+    ours, theirs = (Warehouse(spark, os.path.join(scratch, d), names) for d, names in (("a", ""), ("b", None)))
+    ours.write(spark.range(3), "gold", "dim_customers")
+    theirs.write(spark.range(5), "gold", "dim_customers")
+    assert jobs.gold_dim_customers(spark, folder).count() > 5
+    assert (ours.read("gold", "dim_customers").count(), theirs.read("gold", "dim_customers").count()) == (3, 5)
+    assert spark.table("gold.dim_customers").count() == 3
+
+
+def test_text_files_as_delivered_with_quote_marks(spark, scratch):
+    """Made-up rows in the folders of the source systems; one name holds quote marks."""
+    for spec in SOURCES:
+        path = os.path.join(scratch, DELIVERED_FILES[spec.name])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write(",".join(spec.names) + "\n")
+            if spec is CRM_PRD_INFO:
+                fh.write('1,CO-RF-FR-58,"Road" 5" Frame,12,R ,2003-07-01,\n')
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), names=None)
+    audit = pipeline.load_bronze(spark, scratch, wh, "csv").collect()
+    assert [r.status for r in audit] == ["success"] * 7
+    assert wh.read("bronze", "crm_prd_info").first().prd_nm == '"Road" 5" Frame'

@@ -41,9 +41,9 @@ def test_latest_customer_record_is_limited_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_dimension_numbering_is_partitioned_by_bucket(spark, folder):
+def test_lazy_dimension_numbering_is_partitioned_by_bucket(spark, folder):
     silver = {n: jobs.silver_frame(spark, folder, n) for n in SILVER_TRANSFORMS}
-    dim = gold.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    dim = gold.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], lazy=True)
     text = plan_of(dim)
     assert "row_number()" in text and "windowspecdefinition(_bk" in text
 

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata import jobs
-from strata.operators import with_dense_key
+from strata.operators import with_dense_key, with_stored_key
 from strata.plans import analytics
 from strata.plans.gold import build_gold
 from strata.plans.silver import SILVER_TRANSFORMS
@@ -49,6 +49,18 @@ def test_dense_key_with_two_bucket_columns(spark):
     assert got == expected
 
 
+def test_stored_key_numbers_sparse_ids_and_long_shared_prefixes(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice([None, rng.randrange(-2**63, 2**63)]), "PN0000000000" + str(rng.randrange(500)), i)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, key string, uid int").repartition(5)
+    for order in (["id", "uid"], ["key", "uid"]):
+        by = [F.col(c).asc_nulls_first() for c in order]
+        got = {r.uid: r.k for r in with_stored_key(df, "k", by).collect()}
+        assert got == {r.uid: r.k for r in df.select("uid", F.row_number().over(Window.orderBy(*by)).alias("k"))
+                       .collect()}
+
+
 @pytest.fixture(scope="module")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
