@@ -77,11 +77,11 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of its rows.
     """
     groups = duplicate_groups(docs, id_col, text_col, prefix_chars)
-    digest = F.sha2(fold_ascii(F.coalesce(F.col(text_col), F.lit(""))), 256)
-    marked = (docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), digest.alias("text_sha256"))
-              .join(groups, "text_sha256", "left"))
-    single = marked.where(F.col("group_size").isNull())
-    # Only the chosen rows of real groups move here, one for each group but for repeated ids.
-    chosen = (marked.where(F.col("group_size").isNotNull() & F.col("_id").eqNullSafe(F.col("keep_id")))
-              .dropDuplicates(["text_sha256"]))
-    return single.unionByName(chosen).select("_row.*")
+    digest = F.sha2(fold_ascii(F.coalesce(F.col(text_col), F.lit(""))), 256).alias("text_sha256")
+    ids = docs.select(F.col(id_col).alias("_id"), digest)
+    # A struct is never NULL, so rows without an id find each other too.
+    own = F.struct("_id", "text_sha256").alias("_own")
+    copies = ids.join(groups, "text_sha256").where(~F.col("_id").eqNullSafe(F.col("keep_id"))).select(own)
+    # Whole rows move once, by id and text: copies of one text spread over all tasks.
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), digest).select("_row", own)
+    return rows.dropDuplicates(["_own"]).join(copies, "_own", "left_anti").select("_row.*")
