@@ -123,6 +123,19 @@ def test_joined_checks_and_report(raw):
         "check_customer_fanout": 1, "check_product_fanout": 1, "check_uncategorised_products": 1}
 
 
+def test_clean_categories_keep_repeats(raw):
+    clean = SILVER_TRANSFORMS["erp_px_cat_g1v2"](raw["erp_px_cat_g1v2"], AS_OF)
+    same(clean, [(*r, dt.datetime(2025, 1, 1)) for r in CATEGORIES])
+
+
+def test_report_on_clean_tables(raw):
+    clean = {name: SILVER_TRANSFORMS[name](df, AS_OF) for name, df in raw.items()}
+    assert dict(rows(quality.silver_quality_report(clean, AS_OF))) == {
+        "check_null_keys": 0, "check_duplicate_customers": 0, "check_duplicate_products": 1, "check_untrimmed": 1,
+        "check_invalid_cost": 1, "check_inverted_ranges": 1, "check_date_sequence": 2, "check_amount_mismatch": 1,
+        "check_birthdates": 1}
+
+
 @pytest.fixture(scope="module")
 def gold(spark):
     customers = spark.createDataFrame(
