@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from strata.plans import analytics, quality
+from strata.plans import analytics, catalog, quality
 from strata.plans.gold import Gold
 from strata.plans.silver import SILVER_TRANSFORMS
 
@@ -123,6 +123,11 @@ def test_joined_checks_and_report(raw):
         "check_customer_fanout": 1, "check_product_fanout": 1, "check_uncategorised_products": 1}
 
 
+def test_column_profile(raw):
+    assert rows(catalog.profile_columns(raw["erp_cust_az12"])) == [
+        ("cid", 1, "string", "YES", 0), ("bdate", 2, "date", "YES", 1), ("gen", 3, "string", "YES", 1)]
+
+
 def test_clean_categories_keep_repeats(raw):
     clean = SILVER_TRANSFORMS["erp_px_cat_g1v2"](raw["erp_px_cat_g1v2"], AS_OF)
     same(clean, [(*r, dt.datetime(2025, 1, 1)) for r in CATEGORIES])
