@@ -1,9 +1,9 @@
 """Toxicity of texts after undoing disguises: leetspeak, letters spaced apart, letters repeated.
 
 A disguised word is a noisy copy of a plain one.  Each of its characters may
-stand for several letters or for none; the lattice of these choices is decoded
-with the Viterbi algorithm under a character language model of the corpus, and
-the restored words are scored.
+stand for several letters, for none or for a word break; the lattice of these
+choices is decoded with the Viterbi algorithm under a character language model
+of the corpus, and the restored words are scored.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ _CODES = np.zeros(256, np.int64)
 _CODES[ord("a"):ord("z") + 1] = _CODES[ord("A"):ord("Z") + 1] = range(1, 27)
 _CODES[128:] = 27
 
-SPACED = re.compile(r"(?<!\S)\S(?:[ ._-]\S){3,}(?!\S)")
+# Single characters spaced apart, which may be several words.
+SPACED = re.compile(r"(?<!\S)\S(?:[ ._-]\S){2,}(?!\S)")
 _DECORATION = re.compile(r"^[^\w\s@$]+|([^\w\s])\1\1+$|[^\w\s@$]+$")
 _SIGNS = "".join(map(re.escape, LEET))
 _DISGUISED = re.compile(rf"[^\W\d_].*[{_SIGNS}]|[{_SIGNS}].*[^\W\d_]|([^\W\d_])\1\1|[^\W\d_][._-][^\W\d_][._-]")
@@ -88,12 +89,15 @@ class Restorer:
 
     def __call__(self, word: str) -> str:
         word = _DECORATION.sub("", word)
-        return self.decode(word) if _DISGUISED.search(word) else word.lower()
+        return self.decode(word) if " " in word or _DISGUISED.search(word) else word.lower()
 
     def lattice(self, word: str) -> Iterator[list[tuple[str, float]]]:
         """Choices for each character: what it may stand for, and at what cost."""
         last, run = "", 0
         for c in word.lower():
+            if c == " ":
+                yield [("", 0.0), (" ", 0.0)]
+                continue
             run = run + 1 if c == last else 1
             last = c
             if c.isalpha():
@@ -102,21 +106,26 @@ class Restorer:
                 yield [(x, AS_LETTER) for x in LEET.get(c, "")] + [("", DROPPED if c in LEET else 0.0)]
 
     def decode(self, word: str) -> str:
-        """The letters with the lowest cost of choices and language model together."""
-        best = {(0, 0, 0): (0.0, "")}
+        """The letters and word breaks with the lowest cost of choices and language model together."""
+        best: dict[tuple, tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
         for choices in self.lattice(word):
-            step: dict[tuple, tuple[float, str]] = {}
+            step: dict[tuple, tuple[float, tuple | None]] = {}
             for state, (cost, text) in best.items():
                 for letter, extra in choices:
                     if letter:
-                        code = ord(letter) - 96 if "a" <= letter <= "z" else 27
+                        code = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
                         new, total = (state[1], state[2], code), cost + extra + self.costs.item(*state, code)
                     else:
                         new, total = state, cost + extra
                     if new not in step or total < step[new][0]:
-                        step[new] = (total, text + letter)
+                        step[new] = (total, (letter, text) if letter else text)
             best = step
-        return min((cost + self.costs.item(*state, 0), text) for state, (cost, text) in best.items())[1]
+        text = min(((cost + self.costs.item(*state, 0), text) for state, (cost, text) in best.items()), key=lambda x: x[0])[1]
+        letters = []
+        while text:
+            letter, text = text
+            letters.append(letter)
+        return " ".join("".join(reversed(letters)).split())
 
 
 def features(word: str) -> list[str]:
@@ -131,14 +140,20 @@ class ToxicityModel:
         self.restore = restore
         self.evidence: dict[str, float] = {}
         self.calibration: Logistic | None = None
-        self.known: dict[str, float] = {}
+        self.known: dict[str, tuple[float, ...]] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
     @staticmethod
     def words(text: str) -> list[str]:
-        return SPACED.sub(lambda m: re.sub(r"[ ._-]", "", m[0]), text).split()
+        """The words of a text; a run of single characters is left whole, with one space between them."""
+        out, at = [], 0
+        for run in SPACED.finditer(text):
+            out += text[at:run.start()].split()
+            out.append(" ".join(run[0][::2]))
+            at = run.end()
+        return out + text[at:].split()
 
     def fit(self, sample: pd.DataFrame) -> "ToxicityModel":
         """Two thirds of the labelled texts weigh the words, the rest calibrates the score.
@@ -154,7 +169,7 @@ class ToxicityModel:
             seen = set()
             for word in set(self.words(text)):
                 if word not in memory:
-                    memory[word] = features(self.restore(word))
+                    memory[word] = [name for w in self.restore(word).split() for name in features(w)]
                 seen.update(memory[word])
             counts[label].update(seen)
         toxic, other = (learn.label == 1).sum(), (learn.label == 0).sum()
@@ -169,8 +184,10 @@ class ToxicityModel:
         self.calibration = Logistic.fit(self.measure(rest.text.tolist()), rest.label.to_numpy())
         return self
 
-    def weigh(self, word: str) -> float:
-        return max(self.evidence.get(name, 0.0) for name in features(self.restore(word)))
+    def weigh(self, word: str) -> tuple[float, ...]:
+        """The evidence of each restored word that has any."""
+        found = (max(self.evidence.get(name, 0.0) for name in features(w)) for w in self.restore(word).split())
+        return tuple(x for x in found if x)
 
     def measure(self, texts: list[str]) -> np.ndarray:
         """Per text the strongest evidence, the sum of all, and the sum per root of the word count."""
@@ -181,7 +198,7 @@ class ToxicityModel:
             words = self.words(text)
             for word in set(words).difference(known):
                 known[word] = self.weigh(word)
-            found = [known[w] for w in words]
+            found = [x for w in words for x in known[w]]
             total = sum(found)
             rows.append((max(found, default=0.0), math.log1p(total), total / math.sqrt(len(words) + 10)))
         return np.array(rows).reshape(-1, 3)
