@@ -23,7 +23,9 @@ from strata.llm.labelled import Logistic, labelled_sample, score_texts
 
 # Letters that digits and symbols are used for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a",
-        "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou"}
+        "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
+# Letters that any other ASCII sign may hide.
+HIDDEN = "aeiou"
 # Costs, in negative log probability, of reading a sign as a letter, of
 # dropping a sign, and of dropping a repeated letter.
 AS_LETTER, DROPPED, REPEATED = 1.0, 6.0, 0.5
@@ -38,8 +40,8 @@ _CODES[128:] = 27
 # Single characters spaced apart, which may be several words.
 SPACED = re.compile(r"(?<!\S)\S(?:[ ._-]\S){2,}(?!\S)")
 _DECORATION = re.compile(r"^[^\w\s@$]+|([^\w\s])\1\1+$|[^\w\s@$]+$")
-_SIGNS = "".join(map(re.escape, LEET))
-_DISGUISED = re.compile(rf"[^\W\d_].*[{_SIGNS}]|[{_SIGNS}].*[^\W\d_]|([^\W\d_])\1\1|[^\W\d_][._-][^\W\d_][._-]")
+# Letters next to anything else, or doubled.
+_DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]|([^\W\d_])\1")
 
 # Labelled documents of each class that the model learns from, and the most
 # word features that it keeps.
@@ -89,7 +91,11 @@ class Restorer:
 
     def __call__(self, word: str) -> str:
         word = _DECORATION.sub("", word)
-        return self.decode(word) if " " in word or _DISGUISED.search(word) else word.lower()
+        return self.decode(word) if _DISGUISED.search(word) else word.lower()
+
+    def readings(self, word: str) -> tuple[str, list[str]]:
+        """The word as it stands, and the words restored from it."""
+        return _DECORATION.sub("", word).lower(), self(word).split()
 
     def lattice(self, word: str) -> Iterator[list[tuple[str, float]]]:
         """Choices for each character: what it may stand for, and at what cost."""
@@ -103,7 +109,8 @@ class Restorer:
             if c.isalpha():
                 yield [(c, 0.0)] if run == 1 else [(c, 1.0 if run == 2 else 4.0), ("", REPEATED)]
             else:
-                yield [(x, AS_LETTER) for x in LEET.get(c, "")] + [("", DROPPED if c in LEET else 0.0)]
+                yield ([(x, AS_LETTER) for x in LEET.get(c, HIDDEN if c.isascii() else "")]
+                       + ([("", DROPPED)] if c in LEET else [("", 0.0), (" ", 0.0)]))
 
     def decode(self, word: str) -> str:
         """The letters and word breaks with the lowest cost of choices and language model together."""
@@ -169,7 +176,8 @@ class ToxicityModel:
             seen = set()
             for word in set(self.words(text)):
                 if word not in memory:
-                    memory[word] = [name for w in self.restore(word).split() for name in features(w)]
+                    plain, restored = self.restore.readings(word)
+                    memory[word] = [name for w in {plain, *restored} for name in features(w)]
                 seen.update(memory[word])
             counts[label].update(seen)
         toxic, other = (learn.label == 1).sum(), (learn.label == 0).sum()
@@ -185,9 +193,10 @@ class ToxicityModel:
         return self
 
     def weigh(self, word: str) -> tuple[float, ...]:
-        """The evidence of each restored word that has any."""
-        found = (max(self.evidence.get(name, 0.0) for name in features(w)) for w in self.restore(word).split())
-        return tuple(x for x in found if x)
+        """The evidence of the word as it stands or of each word restored from it, whichever is stronger."""
+        plain, restored = self.restore.readings(word)
+        whole, *found = (max(self.evidence.get(name, 0.0) for name in features(w)) for w in (plain, *restored))
+        return tuple(x for x in (found if sum(found) >= whole else [whole]) if x)
 
     def measure(self, texts: list[str]) -> np.ndarray:
         """Per text the strongest evidence, the sum of all, and the sum per root of the word count."""

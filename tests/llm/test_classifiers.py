@@ -49,7 +49,7 @@ def test_toxicity_on_held_out_labels(spark, corpus):
     sentence = "The reathe stion of the {0} in onther and the " * 2
     plain, *disguised = model([sentence.format(w) for w in ("idiot", "1d10t", "i d i o t", "iiidiooot", "i.d.i.o.t", "IDIOT!!")])
     assert plain > 0.5 and min(disguised) > 0.5
-    assert min(model([sentence.format(w) for w in ("t h e i d i o t", "t h e 1 d i o t")])) > 0.5
+    assert min(model([sentence.format(w) for w in ("t h e i d i o t", "t h e 1 d i o t", "iddiot", "id.iot", "id-iot", "id#ot")])) > 0.5
     assert model([sentence.format("tion")])[0] < 0.3
 
 
@@ -65,6 +65,8 @@ def test_restores_disguised_words(spark):
     restore = Restorer(language_model(character_counts(spark.createDataFrame([(t,) for t in texts], "text string"))))
     assert [restore(w) for w in ("5tup1d", "m0r0n", "he11o", "hellllo", "p.e.o.p.l.e", "Plain,", "w0rd$")] == [
         "stupid", "moron", "hello", "hello", "people", "plain", "words"]
+    assert [restore(w) for w in ("stuupid", "stu.pid", "stu-pid", "st#pid", "stupid,moron", "hello")] == [
+        "stupid", "stupid", "stupid", "stupid", "stupid moron", "hello"]
     read = lambda text: [restore(w) for w in ToxicityModel.words(text)]
     assert read("so m o r o n it") == ["so", "moron", "it"] and read("so a-l-l it") == ["so", "all", "it"]
     assert read("t h e m o r o n s a i d") == ["the moron said"] and read("t h e  a l l") == ["the", "all"]
