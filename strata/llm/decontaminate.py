@@ -9,18 +9,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Letters in any case are alike, and so are all ASCII signs and white space.
+# Letters in any case are alike, and so are all ASCII signs and white space; zero separates documents.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
-_PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
+_PLAIN[[c for c in range(1, 128) if not chr(c).isalnum()]] = 32
 
 Q = 8                          # bytes of a q-gram, so that one fits a 64-bit number
 EDITS_PERCENT = 10             # edits that a passage may have, in hundredths of its length
+PART, STEP = 96, 32            # bytes of the windows of longer items, and from one window to the next
 BENCHMARK_BYTES = 16_000_000   # benchmark text that tasks hold at a time
 CHUNK_BYTES = 1 << 20          # document text that a task searches at a time
 _GAP = 1 << 10                 # zero bytes between documents at least, more than any band is wide
 
-LEAK_SCHEMA = "item_id long, start long, end long, edits int"
+LEAK_SCHEMA = "item_id long, start long, end long, edits int, whole boolean"
+
+
+def encoded(text: str) -> bytes:
+    return text.encode().replace(b"\0", b" ")
+
+
+def plain(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes to compare, each run of signs and white space as one space, and which bytes of ``data`` these are."""
+    codes = _PLAIN[np.frombuffer(data, np.uint8)]
+    kept = np.ones(len(codes), bool)
+    kept[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
+    return codes[kept], kept
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -34,15 +47,22 @@ class PassageIndex:
     A passage of m bytes with k edits still shares m - Q + 1 - k * Q q-grams
     with the original, all on diagonals at most k apart.  k is the allowed
     share of m, or less for short items, so that this count is positive.
+
+    Items longer than ``PART`` also count by windows with the same share of
+    edits, so that any ``PART + STEP`` bytes of them are found on their own.
     """
 
     def __init__(self, items: list[tuple[int, str]], edits_percent: int):
-        kept = [(i, _PLAIN[np.frombuffer(t.encode(), np.uint8)]) for i, t in items if len(t.encode()) >= Q]
-        self.ids = [i for i, _ in kept]
-        self.texts = [t for _, t in kept]
+        kept = [(i, text, len(t.encode())) for i, t in items if len(text := plain(encoded(t))[0]) >= Q]
+        self.ids = [i for i, _, _ in kept]
+        self.texts = [t for _, t, _ in kept]
         self.lengths = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = np.minimum(self.lengths * edits_percent // 100, (self.lengths - Q) // Q)
+        self.edits = np.minimum(np.array([n for _, _, n in kept], np.int64) * edits_percent // 100, (self.lengths - Q) // Q)
         self.least = self.lengths - Q + 1 - self.edits * Q
+        self.windows = np.where(self.lengths > PART, (self.lengths - PART) // STEP + 1, 0)
+        self.first_window = np.cumsum(self.windows) - self.windows
+        self.part_edits = min(PART * edits_percent // 100, (PART - Q) // Q)
+        self.part_least = PART - Q + 1 - self.part_edits * Q
         codes = np.concatenate([np.empty(0, "<u8"), *map(grams, self.texts)])
         owner = np.repeat(np.arange(len(kept)), self.lengths - Q + 1)
         place = np.arange(len(codes)) - np.repeat(np.cumsum(self.lengths - Q + 1) - (self.lengths - Q + 1), self.lengths - Q + 1)
@@ -56,8 +76,15 @@ class PassageIndex:
     def _slot(codes: np.ndarray) -> np.ndarray:
         return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
 
-    def regions(self, data: np.ndarray) -> np.ndarray:
-        """Items and first diagonals of the bands that share enough q-grams: rows of (item, diagonal)."""
+    @staticmethod
+    def _bands(owner: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of owner and band as numbers, and the q-grams in each band and the next."""
+        keys, hits = np.unique(owner << 40 | band, return_counts=True)
+        after = np.minimum(np.searchsorted(keys, keys + 1), len(keys) - 1)
+        return keys, hits + np.where(keys[after] == keys + 1, hits[after], 0) if len(keys) else hits
+
+    def regions(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First diagonals of the bands that share enough q-grams: rows of (item, diagonal) and of (window, diagonal)."""
         codes = grams(data)
         at = np.flatnonzero(self.seen[self._slot(codes)])
         found = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
@@ -70,22 +97,40 @@ class PassageIndex:
         # Bands are two steps wide and overlap by one, so k drifting diagonals lie within one band.
         step = self.edits[item] + 1
         band = diagonal // step
-        keys, hits = np.unique(item << 40 | band, return_counts=True)
-        after = np.minimum(np.searchsorted(keys, keys + 1), len(keys) - 1)
-        hits = hits + np.where(keys[after] == keys + 1, hits[after], 0) if len(keys) else hits
+        keys, hits = self._bands(item, band)
+        # A window's q-grams also lie within two bands of its item.
+        near = keys[(hits >= self.part_least) & (self.windows[keys >> 40] > 0)]
+        parts = self._windows(np.union1d(near, near + 1), item, band, diagonal, self.place[entry])
         item, band = keys >> 40, keys & ((1 << 40) - 1)
         enough = hits >= self.least[item]
         item, band = item[enough], band[enough]
-        return np.column_stack([item, band * (self.edits[item] + 1) - self.lengths.max()])
+        return np.column_stack([item, band * (self.edits[item] + 1) - self.lengths.max()]), parts
+
+    def _windows(self, near: np.ndarray, item: np.ndarray, band: np.ndarray, diagonal: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Windows and first diagonals of their bands that share enough q-grams, among those in the bands ``near``."""
+        if not len(near):
+            return np.empty((0, 2), np.int64)
+        keys = item << 40 | band
+        chosen = near[np.minimum(np.searchsorted(near, keys), len(near) - 1)] == keys
+        item, diagonal, place = item[chosen], diagonal[chosen], place[chosen]
+        owners, bands = [], []
+        for back in range(-(-PART // STEP)):
+            window = place // STEP - back
+            inside = (window >= 0) & (window < self.windows[item]) & (place - window * STEP <= PART - Q)
+            owners.append((self.first_window[item] + window)[inside])
+            bands.append(diagonal[inside] // (self.part_edits + 1))
+        keys, hits = self._bands(np.concatenate(owners), np.concatenate(bands))
+        keys = keys[hits >= self.part_least]
+        return np.column_stack([keys >> 40, (keys & ((1 << 40) - 1)) * (self.part_edits + 1) - self.lengths.max()])
 
-    def align(self, data: np.ndarray, item: int, diagonal: int) -> tuple[int, int, int] | None:
-        """Start, end and edits of the best match in the band, or None beyond the budget.
+    @staticmethod
+    def align(data: np.ndarray, text: np.ndarray, k: int, diagonal: int) -> tuple[int, int, int] | None:
+        """Start, end and edits of the best match in the band, or None beyond ``k`` edits.
 
-        Row by row over the item's bytes; a cell holds the fewest edits and
+        Row by row over the bytes of ``text``; a cell holds the fewest edits and
         the start of that match.  Both are packed into one number, so that the
         least is the best.
         """
-        text, k = self.texts[item], int(self.edits[item])
         # Edits can lead up to k diagonals away from those of the shared q-grams.
         diagonal, width = diagonal - k, 4 * k + 2
         lead = max(0, -diagonal)
@@ -104,28 +149,74 @@ class PassageIndex:
         edits, start = int(row[end]) >> 32, int(row[end]) & (one - 1)
         return (diagonal + start, diagonal + end + len(text), edits) if edits <= k else None
 
+    def align_windows(self, data: np.ndarray, texts: np.ndarray, diagonals: np.ndarray) -> list[list[int]]:
+        """Start, end and edits of the best match of each window in its band: ``align`` for many texts of one length."""
+        width, one = 4 * self.part_edits + 2, 1 << 32
+        diagonals = diagonals - self.part_edits
+        at = diagonals[:, None] + np.arange(PART + width)
+        near = np.where((at >= 0) & (at < len(data)), data[np.clip(at, 0, len(data) - 1)], 0)
+        steps = np.arange(width, dtype=np.int64) << 32
+        row = np.tile(np.arange(width, dtype=np.int64), (len(texts), 1))
+        for i in range(PART):
+            best = row + one * (near[:, i:i + width] != texts[:, i:i + 1])
+            best[:, :-1] = np.minimum(best[:, :-1], row[:, 1:] + one)
+            row = np.minimum.accumulate(best - steps, axis=1) + steps
+        end, least = row.argmin(1), row.min(1)
+        return np.column_stack([diagonals + (least & (one - 1)), diagonals + end + PART, least >> 32]).tolist()
+
+    def partial(self, data: np.ndarray, windows: np.ndarray, whole: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
+        """Item, start, end and edits of passages that hold a part of an item, outside its ``whole`` matches."""
+        found: dict[int, set[tuple[int, int, int, int]]] = {}
+        owner = np.searchsorted(np.cumsum(self.windows), windows[:, 0], "right")
+        first = (windows[:, 0] - self.first_window[owner]) * STEP
+        places = [(item, at, diagonal + at) for item, at, diagonal in zip(owner.tolist(), first.tolist(), windows[:, 1].tolist())
+                  if not any(i == item and start <= diagonal + at + PART // 2 < end for i, start, end, _ in whole)]
+        for i in range(0, len(places), 4096):
+            some = places[i:i + 4096]
+            texts = np.stack([self.texts[item][at:at + PART] for item, at, _ in some])
+            for (item, at, _), (start, end, edits) in zip(some, self.align_windows(data, texts, np.array([x for _, _, x in some]))):
+                if edits <= self.part_edits:
+                    found.setdefault(item, set()).add((start, end, at, edits))
+        for item, matches in found.items():
+            # Windows that follow each other in the item and in the text make one passage.
+            runs: list[list[int]] = []
+            for start, end, first, edits in sorted(matches):
+                run = runs[-1] if runs else None
+                if run and start <= run[1] and abs(start - first - run[4]) <= 2 * self.part_edits:
+                    run[1], run[3], run[4], run[5] = max(end, run[1]), max(first + PART, run[3]), start - first, run[5] + edits
+                else:
+                    runs.append([start, end, first, first + PART, start - first, edits])
+            for start, end, first, last, _, edits in runs:
+                yield item, *(self.align(data, self.texts[item][first:last], edits, start - edits) or (start, end, edits))
+
     def search(self, texts: list[str]) -> list[list[dict]]:
-        """Per text its benchmark passages: item, first and last byte and edits, without those that overlap a better one."""
+        """Per text its benchmark passages, without those that overlap a better one.
+
+        Each has the item, first and last byte, edits, and whether it is the whole item.
+        """
         out: list[list[dict]] = [[] for _ in texts]
         if not self.ids or not texts:
             return out
         gap = bytes(max(_GAP, 4 * int(self.edits.max()) + 8))
-        packed = [t.encode() for t in texts]
-        data = np.frombuffer(gap.join([*packed, b""]), np.uint8)
-        data = np.where(data == 0, 0, _PLAIN[data]).astype(np.uint8)
+        packed = [encoded(t) for t in texts]
+        data, kept = plain(gap.join([*packed, b""]))
         starts = np.cumsum([0, *(len(p) + len(gap) for p in packed)])
-        for item, diagonal in self.regions(data).tolist():
-            match = self.align(data, item, diagonal)
-            if match:
-                start, end, edits = match
-                doc = int(np.searchsorted(starts, end - 1, "right")) - 1
-                out[doc].append({"item_id": self.ids[item], "start": max(0, start - int(starts[doc])), "end": end - int(starts[doc]), "edits": edits})
+        items, windows = self.regions(data)
+        whole = [(item, *match) for item, diagonal in items.tolist()
+                 if (match := self.align(data, self.texts[item], int(self.edits[item]), diagonal))]
+        found = [(*x, True) for x in whole] + [(*x, False) for x in self.partial(data, windows, whole)]
+        at = np.flatnonzero(kept) if found else kept
+        for item, start, end, edits, complete in found:
+            start, end = int(at[max(0, start)]), int(at[min(end, len(at)) - 1]) + 1
+            doc = int(np.searchsorted(starts, end - 1, "right")) - 1
+            out[doc].append({"item_id": self.ids[item], "start": max(0, start - int(starts[doc])), "end": end - int(starts[doc]),
+                             "edits": edits, "whole": complete})
         return [self._best(found) for found in out]
 
     @staticmethod
     def _best(found: list[dict]) -> list[dict]:
         kept: list[dict] = []
-        for x in sorted(found, key=lambda x: (x["edits"], x["start"], str(x["item_id"]))):
+        for x in sorted(found, key=lambda x: (not x["whole"], x["edits"], x["start"], str(x["item_id"]))):
             if not any(x["item_id"] == y["item_id"] and x["start"] < y["end"] and y["start"] < x["end"] for y in kept):
                 kept.append(x)
         return kept
@@ -156,11 +247,12 @@ def chunks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch,
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits_percent: int = EDITS_PERCENT, id_col: str = "doc_id",
                     text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Benchmark items that occur in documents, also with up to ``edits_percent`` hundredths of their bytes edited.
+    """Benchmark items that occur in documents, whole or in long parts, also with up to ``edits_percent`` hundredths of their bytes edited.
 
     Returns one row per occurrence: ``doc_id``, ``item_id``, ``start`` and
-    ``end`` (UTF-8 bytes of the text) and ``edits``.  Case, and which ASCII
-    sign or white space stands between words, make no difference.
+    ``end`` (UTF-8 bytes of the text), ``edits`` and ``whole``, which is false
+    for parts; any ``PART + STEP`` bytes of an item are found.  Case, and which
+    and how many ASCII signs or white space stand between words, make no difference.
 
     NULL and empty texts hold nothing, and items under 8 bytes are never
     found.  Repeated documents repeat their rows.  Without documents or items
@@ -175,8 +267,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits_percent: int =
                 found = [(i, leak) for i, leaks in enumerate(index.search(texts)) for leak in leaks]
                 yield pa.record_batch([part[0].take(pa.array([i for i, _ in found], pa.int64())),
                                        *(pa.array([leak[k] for _, leak in found], t) for k, t in
-                                         (("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())))],
-                                      ["doc_id", "item_id", "start", "end", "edits"])
+                                         (("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32()), ("whole", pa.bool_())))],
+                                      ["doc_id", "item_id", "start", "end", "edits", "whole"])
         return run
 
     out = docs.sparkSession.createDataFrame([], f"doc_id {kind}, {LEAK_SCHEMA}")
@@ -187,7 +279,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits_percent: int =
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, edits_percent: int = EDITS_PERCENT, text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, in the same columns."""
+    """The rows of ``docs`` that hold no benchmark passage, whole or in part, in the same columns."""
     at = docs.columns.index(text_col)
 
     def keep(index: PassageIndex):

@@ -80,7 +80,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:
-    """Every place where a document holds a benchmark item, whole but for a tenth of edits."""
+    """Every place where a document holds a benchmark item or a long part of one, but for a tenth of edits."""
     return benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 

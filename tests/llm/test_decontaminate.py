@@ -38,13 +38,39 @@ def test_finds_what_the_full_table_finds():
         budget = len(item.encode()) // 10
         texts.append(" ".join([words(rng, rng.choice([0, 30])), edited(rng, item, rng.choice([0, budget // 2, budget, 2 * budget])), words(rng, rng.choice([0, 9]))]))
     for text, leaks in zip(texts, index.search(texts)):
-        found = {x["item_id"]: x for x in leaks}
+        found = {x["item_id"]: x for x in leaks if x["whole"]}
         for n, (i, item) in enumerate(items):
             edits = distance(item.encode(), text.encode())
             assert (i in found) == (edits <= index.edits[n]), (item, text, edits)
             assert i not in found or found[i]["edits"] == edits
 
 
+def test_wider_gaps_are_no_edits():
+    rng = random.Random(3)
+    item = words(rng, 40)
+    copy = item.replace(" ", " \n    ")
+    found, = PassageIndex([(1, item)], 10).search([f"é, {copy}. More"])
+    assert found == [{"item_id": 1, "start": 4, "end": 4 + len(copy.encode()), "edits": 0, "whole": True}]
+
+
+def test_long_parts_are_found():
+    rng = random.Random(6)
+    items = [(i, words(rng, n)) for i, n in enumerate((5, 45, 60, 400))]
+    index = PassageIndex(items, 10)
+    for i, item in items[1:]:
+        size = 2 * len(item) // 3
+        for first in (0, len(item) // 6, len(item) - size):
+            part = item[first:first + size].strip()
+            text = f"{words(rng, 30)} {part} {words(rng, 30)}"
+            for edits in (0, 5):
+                found, = index.search([text.replace(part, edited(rng, part, edits))])
+                assert [(x["item_id"], x["whole"]) for x in found] == [(i, False)]
+                # The windows at both ends may reach beyond the part, as far as their edits allow.
+                assert found[0]["edits"] <= edits + 2 * index.part_edits
+                assert found[0]["end"] - found[0]["start"] > len(part.encode()) - 80
+    assert index.search([items[3][1][:60], words(rng, 500)]) == [[], []]
+
+
 def test_documents_with_passages_go(spark):
     rng = random.Random(4)
     item = words(rng, 30)
