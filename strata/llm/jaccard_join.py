@@ -167,6 +167,11 @@ def tree_join(sets: list[np.ndarray], classes: np.ndarray, percent: int) -> list
     return links
 
 
+def node_of(tokens: np.ndarray) -> int:
+    """Hash of a whole shingle set."""
+    return int(mix(mix(tokens).sum(keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
+
+
 def common_shingles(rows: DataFrame, words: int) -> np.ndarray:
     """Sorted hashes of the shingles that occur in at least one in ``COMMON`` documents.
 
@@ -217,7 +222,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         for batch in batches:
             for part in (batch.slice(at, 128) for at in range(0, batch.num_rows, 128)):
                 sets = shingle_sets(part[1].to_pylist(), words)
-                nodes = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets]
+                nodes = [node_of(s) for s in sets]
                 keys = []
                 for node, tokens in zip(nodes, sets):
                     keys.append(None if node in seen or not len(tokens) else part_keys(tokens, percent, common).view(np.int64))
@@ -245,10 +250,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def likely_members(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows whose id may be among ``members``, so that few other texts are moved for the join.
+def likely_members(rows: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """The rows whose id may be among ``members``, with their nodes, so that few other texts are moved for the join.
 
     Ids are looked up by hash in a bitmap of fixed size; a false hit only costs time.
+    Each task gives one row for an id and node, however often they repeat.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS))
     taken = np.zeros(MEMBER_BITS, bool)
@@ -256,11 +262,17 @@ def likely_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     packed = np.packbits(taken)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int | None, int]] = set()
         for batch in batches:
             slots = batch["slot"].to_numpy()
-            yield batch.select(["doc_id", "text"]).filter(pa.array((packed[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)))
+            likely = batch.select(["doc_id", "text"]).filter(pa.array((packed[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)))
+            for part in (likely.slice(at, 128) for at in range(0, likely.num_rows, 128)):
+                keys = list(zip(part[0].to_pylist(), map(node_of, shingle_sets(part[1].to_pylist(), words))))
+                new = [key not in seen and not seen.add(key) for key in keys]
+                yield pa.record_batch([part[0], pa.array([node for _, node in keys], pa.int64()), part[1]],
+                                      ["doc_id", "node", "text"]).filter(pa.array(new, pa.bool_()))
 
-    return rows.withColumn("slot", slot).mapInArrow(select, "doc_id long, text string")
+    return rows.withColumn("slot", slot).mapInArrow(select, "doc_id long, node long, text string")
 
 
 def joined_classes(rows: DataFrame, members: DataFrame, words: int, percent: int, task_shingles: int) -> DataFrame:
@@ -288,8 +300,8 @@ def joined_classes(rows: DataFrame, members: DataFrame, words: int, percent: int
         found = tree_join([sets[i] for i in order], texts["class"].to_numpy()[order], percent)
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in found], columns=["a", "b"])
 
-    rows = likely_members(rows, members)
-    return (placed.join(rows, placed.doc_id.eqNullSafe(rows.doc_id)).select(placed["*"], "text")
+    rows = likely_members(rows, members, words)
+    return (placed.join(rows, (placed.node == rows.node) & placed.doc_id.eqNullSafe(rows.doc_id)).select(placed["*"], "text")
             .groupBy("task").applyInPandas(join, "a long, b long"))
 
 

@@ -99,3 +99,14 @@ def test_odd_tables(spark):
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, ((r.doc_id, r.component_id) for r in got))) == ["(1, 1)", "(1, 1)", "(None, 1)", "(None, None)"]
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_different_texts_may_share_an_id_or_have_none(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcdefgh") * rng.randint(1, 9) for _ in range(80)) for _ in range(12)]
+    # Each text once under a shared id or none, and once with a word more under its own id.
+    rows = [(None if i % 2 else 100, t) for i, t in enumerate(texts)] + [(200 + i, t + " end") for i, t in enumerate(texts)]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {r.doc_id: r.component_id for r in got if r.doc_id and r.doc_id >= 200}
+    assert found == {200 + i: 200 + i if i % 2 else 100 for i in range(12)}
+    assert sorted(r.component_id for r in got if r.doc_id is None) == [201 + i for i in range(0, 12, 2)]
