@@ -14,10 +14,11 @@ from strata.llm.jaccard_join import similar_documents
 from strata.llm.labelled import remainder
 from strata.llm.quality import fit_quality, quality_scores
 from strata.llm.sharding import interleaved_shards
+from strata.llm.token_alignment import align_tokens, describe_alignments, link_counts
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.toxicity import fit_toxicity, toxicity_scores
 from strata.llm.warc import read_archives, write_archives
-from strata.session import new_workspace
+from strata.session import materialize, new_workspace
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +99,10 @@ def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = interleaved_shards(table(spark, folder, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align every document's tokens of two tokenizers, and measure the links by how common they are in the corpus."""
+    aligned = materialize(align_tokens(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                       tokenizer_path("piece_bpe_32k.model")), "token-alignment")
+    return describe_alignments(aligned, link_counts(aligned).toArrow().to_pandas())
