@@ -32,27 +32,33 @@ def _role_of(line: Column) -> Column:
     return F.replace(F.replace(unescape_marks(line), F.lit(r"\n"), F.lit("\n")), F.lit(r"\b"), F.lit("\\"))
 
 
-def _ancestors(replies: DataFrame) -> list[DataFrame]:
-    """Tables of ``node``, ``up``, ``depth`` and ``total``: the n-th links each node to its ancestor 2**n steps up.
-
-    ``depth`` and ``total`` count the messages and sum the scores from the
-    node up to that ancestor, which is not included.  Each step joins a table
-    with itself, so long threads take as many steps as their length has
-    binary digits.  In the last table ``up`` is NULL for every node that leads
-    to a root; the others answer each other in a circle.
+def _ancestors(replies: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """How to climb from messages towards their roots, and where each message stands.
+
+    The first result lists tables of ``node`` and ``up``: the n-th links nodes
+    to their ancestor 2**n steps up, if there is one.  The second has
+    ``node``, ``depth`` (messages from the root on, itself included) and
+    ``total`` (the sum of their scores); nodes whose ancestors answer each
+    other in a circle are missing.
+
+    Each step joins the nodes that still climb with what is known of the
+    ancestor they have reached, so a long thread takes as many steps as its
+    length has binary digits, and a short one is soon left alone.
     """
     messages = replies.groupBy("tree", "id").agg(F.min("parent").alias("parent"), F.max("score").alias("score"))
-    tables = [materialize(messages.select(
+    known = materialize(messages.select(
         F.struct("tree", "id").alias("node"), F.when(F.col("parent").isNotNull(), F.struct("tree", F.col("parent").alias("id"))).alias("up"),
-        F.lit(1).cast("long").alias("depth"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total")), "replies")]
-    left = None
-    while (climbing := tables[-1].where("up is not null").count()) not in (0, left):
-        left, last = climbing, tables[-1]
-        above = last.select(F.col("node").alias("_node"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("total").alias("_total"))
-        tables.append(materialize(last.join(above, F.col("up") == F.col("_node"), "left").select(
+        F.lit(1).cast("long").alias("depth"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total")), "replies")
+    steps, arrived, left = [], known.where("up is null"), None
+    while (count := known.where("up is not null").count()) not in (0, left):
+        left, climbing = count, known.where("up is not null")
+        steps.append(climbing.select("node", "up"))
+        above = arrived.unionByName(climbing).toDF("_node", "_up", "_depth", "_total")
+        known = materialize(climbing.join(above, F.col("up") == F.col("_node"), "left").select(
             "node", F.col("_up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")), "replies"))
-    return tables
+            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")), "replies")
+        arrived = arrived.unionByName(known.where("up is null"))
+    return steps, arrived
 
 
 def best_branches(replies: DataFrame, branches: int = 1) -> DataFrame:
@@ -69,17 +75,16 @@ def best_branches(replies: DataFrame, branches: int = 1) -> DataFrame:
     smallest parent and highest score.  A message whose parent is missing
     is a root; messages that answer each other in a circle are on no path.
     """
-    tables = _ancestors(replies)
-    answered = tables[0].where("up is not null").select(F.col("up").alias("_answered")).distinct()
-    leaves = tables[-1].where("up is null").join(answered, F.col("node") == F.col("_answered"), "left_anti")
+    steps, leaves = _ancestors(replies)
+    if steps:
+        leaves = leaves.join(steps[0].select(F.col("up").alias("_answered")), F.col("node") == F.col("_answered"), "left_anti")
     order = Window.partitionBy("node.tree").orderBy((F.col("total") / F.col("depth")).desc(), F.col("depth").desc(), "node")
     path = (leaves.withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
             .select("node", "branch", F.col("depth").alias("place")))
-    for step in reversed(range(len(tables) - 1)):
+    for step, table in reversed([*enumerate(steps)]):
         # Every ancestor is a sum of different powers of two away, so it is reached once.
-        up = tables[step].where("up is not null").select(F.col("node").alias("_node"), "up")
         both = F.array(F.struct("node", "place"), F.struct(F.col("up").alias("node"), (F.col("place") - (1 << step)).alias("place")))
-        path = (path.join(up, F.col("node") == F.col("_node"), "left").select("branch", F.inline(both))
+        path = (path.join(table.toDF("_node", "up"), F.col("node") == F.col("_node"), "left").select("branch", F.inline(both))
                 .where("node is not null"))
     return path
 
