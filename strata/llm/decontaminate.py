@@ -145,6 +145,9 @@ class PassageIndex:
             best = row + one * (window[i:i + width] != c)
             best[:-1] = np.minimum(best[:-1], row[1:] + one)
             row = np.minimum.accumulate(best - steps) + steps
+            # Edits never become fewer from row to row.
+            if i % 8 == 7 and row.min() >= (k + 1) * one:
+                return None
         end = int(row.argmin())
         edits, start = int(row[end]) >> 32, int(row[end]) & (one - 1)
         return (diagonal + start, diagonal + end + len(text), edits) if edits <= k else None
