@@ -17,6 +17,7 @@ _PLAIN[[c for c in range(1, 128) if not chr(c).isalnum()]] = 32
 Q = 8                          # bytes of a q-gram, so that one fits a 64-bit number
 EDITS_PERCENT = 10             # edits that a passage may have, in hundredths of its length
 PART, STEP = 96, 32            # bytes of the windows of longer items, and from one window to the next
+HEAD = 64                      # bytes of an item that are aligned first
 BENCHMARK_BYTES = 16_000_000   # benchmark text that tasks hold at a time
 CHUNK_BYTES = 1 << 20          # document text that a task searches at a time
 _GAP = 1 << 10                 # zero bytes between documents at least, more than any band is wide
@@ -143,7 +144,7 @@ class PassageIndex:
         row = np.arange(width, dtype=np.int64)
         for i, c in enumerate(text):
             best = row + one * (window[i:i + width] != c)
-            best[:-1] = np.minimum(best[:-1], row[1:] + one)
+            np.minimum(best[:-1], row[1:] + one, out=best[:-1])
             row = np.minimum.accumulate(best - steps) + steps
             # Edits never become fewer from row to row.
             if i % 8 == 7 and row.min() >= (k + 1) * one:
@@ -152,20 +153,45 @@ class PassageIndex:
         edits, start = int(row[end]) >> 32, int(row[end]) & (one - 1)
         return (diagonal + start, diagonal + end + len(text), edits) if edits <= k else None
 
-    def align_windows(self, data: np.ndarray, texts: np.ndarray, diagonals: np.ndarray) -> list[list[int]]:
-        """Start, end and edits of the best match of each window in its band: ``align`` for many texts of one length."""
-        width, one = 4 * self.part_edits + 2, 1 << 32
-        diagonals = diagonals - self.part_edits
-        at = diagonals[:, None] + np.arange(PART + width)
+    @staticmethod
+    def _edit_rows(data: np.ndarray, texts: np.ndarray, diagonals: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``align`` for many texts of one length at once, without those that need more than their ``edits``.
+
+        Returns the numbers of the texts left and the last row of each, in a
+        band as wide as the most edits need.
+        """
+        width, one = 4 * int(edits.max()) + 2, 1 << 32
+        at = diagonals[:, None] + np.arange(texts.shape[1] + width)
         near = np.where((at >= 0) & (at < len(data)), data[np.clip(at, 0, len(data) - 1)], 0)
         steps = np.arange(width, dtype=np.int64) << 32
-        row = np.tile(np.arange(width, dtype=np.int64), (len(texts), 1))
-        for i in range(PART):
+        row, left, most = np.tile(np.arange(width, dtype=np.int64), (len(texts), 1)), np.arange(len(texts)), (edits + 1) * one
+        for i in range(texts.shape[1]):
             best = row + one * (near[:, i:i + width] != texts[:, i:i + 1])
-            best[:, :-1] = np.minimum(best[:, :-1], row[:, 1:] + one)
+            np.minimum(best[:, :-1], row[:, 1:] + one, out=best[:, :-1])
             row = np.minimum.accumulate(best - steps, axis=1) + steps
-        end, least = row.argmin(1), row.min(1)
-        return np.column_stack([diagonals + (least & (one - 1)), diagonals + end + PART, least >> 32]).tolist()
+            if i % 8 == 7:
+                # Edits never become fewer from row to row.
+                good = row.min(1) < most
+                row, near, texts, left, most = row[good], near[good], texts[good], left[good], most[good]
+        return left, row
+
+    def align_windows(self, data: np.ndarray, texts: np.ndarray, diagonals: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """``align`` for many windows: number, start, end and edits of those that match in their band."""
+        diagonals = diagonals - self.part_edits
+        left, row = self._edit_rows(data, texts, diagonals, np.full(len(texts), self.part_edits))
+        least = row.min(1)
+        return list(zip(*(x.tolist() for x in (left, diagonals[left] + (least & ((1 << 32) - 1)), diagonals[left] + row.argmin(1) + PART, least >> 32))))
+
+    def _promising(self, data: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The rows of (item, diagonal) without those whose first ``HEAD`` bytes alone need more edits than allowed."""
+        long = self.lengths[items[:, 0]] >= HEAD
+        kept = [items[~long]]
+        at_once = max(1, (1 << 20) // (4 * int(self.edits.max()) + 2))
+        for some in (items[long][i:i + at_once] for i in range(0, int(long.sum()), at_once)):
+            edits = self.edits[some[:, 0]]
+            left, _ = self._edit_rows(data, np.stack([self.texts[i][:HEAD] for i in some[:, 0].tolist()]), some[:, 1] - edits, edits)
+            kept.append(some[left])
+        return np.concatenate(kept)
 
     def partial(self, data: np.ndarray, windows: np.ndarray, whole: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
         """Item, start, end and edits of passages that hold a part of an item, outside its ``whole`` matches."""
@@ -177,9 +203,9 @@ class PassageIndex:
         for i in range(0, len(places), 4096):
             some = places[i:i + 4096]
             texts = np.stack([self.texts[item][at:at + PART] for item, at, _ in some])
-            for (item, at, _), (start, end, edits) in zip(some, self.align_windows(data, texts, np.array([x for _, _, x in some]))):
-                if edits <= self.part_edits:
-                    found.setdefault(item, set()).add((start, end, at, edits))
+            for number, start, end, edits in self.align_windows(data, texts, np.array([x for _, _, x in some])):
+                item, at, _ = some[number]
+                found.setdefault(item, set()).add((start, end, at, edits))
         for item, matches in found.items():
             # Windows that follow each other in the item and in the text make one passage.
             runs: list[list[int]] = []
@@ -205,7 +231,7 @@ class PassageIndex:
         data, kept = plain(gap.join([*packed, b""]))
         starts = np.cumsum([0, *(len(p) + len(gap) for p in packed)])
         items, windows = self.regions(data)
-        whole = [(item, *match) for item, diagonal in items.tolist()
+        whole = [(item, *match) for item, diagonal in self._promising(data, items).tolist()
                  if (match := self.align(data, self.texts[item], int(self.edits[item]), diagonal))]
         found = [(*x, True) for x in whole] + [(*x, False) for x in self.partial(data, windows, whole)]
         at = np.flatnonzero(kept) if found else kept
