@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import streaming
-from strata.plans import analytics, catalog, gold, pipeline, quality
+from strata.plans import analytics, buying, catalog, gold, pipeline, quality
 from strata.plans.gold import Gold, build_gold
 from strata.plans.silver import SILVER_TRANSFORMS
 from strata.schemas import SILVER_BY_NAME, SOURCE_BY_NAME
@@ -428,3 +428,27 @@ def sales_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_report(gold_frames(spark, source_dir), REFERENCE_AS_OF)
+
+
+def revenue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_subtotals(gold_frames(spark, source_dir))
+
+
+def profit_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buying.profit_by_product(silver_frame(spark, source_dir, "crm_sales_details"), silver_frame(spark, source_dir, "crm_prd_info"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buying.products_bought_together(silver_frame(spark, source_dir, "crm_sales_details"), silver_frame(spark, source_dir, "crm_prd_info"))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buying.customer_retention(silver_frame(spark, source_dir, "crm_sales_details"), silver_frame(spark, source_dir, "crm_cust_info"),
+                                     REFERENCE_AS_OF)
+
+
+def load_delivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the text files of the source systems into bronze tables and report their control totals."""
+    wh = Warehouse.fresh(spark, "delivered-files")
+    _succeeded(pipeline.load_bronze(spark, source_dir, wh, fmt="csv"))
+    return catalog.control_totals(wh, list(SOURCE_BY_NAME))

@@ -184,6 +184,25 @@ def revenue_by_product_line(gold: Gold) -> DataFrame:
             .agg(F.sum("_rev").alias("total_sales"), F.sum("_units").alias("total_quantity")).orderBy(_desc("total_sales")))
 
 
+# Levels of the subtotals, by how many of the grouping columns they leave out.
+SUBTOTAL_LEVELS = ("product", "subcategory", "category", "total")
+
+
+def revenue_subtotals(gold: Gold) -> DataFrame:
+    """Sales, units and distinct orders per product, subcategory and category and in total, in one report.
+
+    ``level`` names what a row sums up; the columns that it does not group by
+    are NULL.  An order with several products counts once in each subtotal.
+    """
+    per_order = gold.fact_sales.groupBy("product_key", "order_number").agg(F.sum("sales").alias("_sales"), F.sum("quantity").alias("_units"))
+    products = gold.dim_products.select("product_key", "category", "subcategory", "product_number")
+    summed = per_order.join(products, "product_key", "left").rollup("category", "subcategory", "product_number").agg(
+        F.bit_count(F.grouping_id()).alias("_left_out"), F.sum("_sales").alias("total_sales"), F.sum("_units").alias("total_quantity"),
+        F.count_distinct("order_number").alias("total_orders"))
+    level = F.get(F.array(*map(F.lit, SUBTOTAL_LEVELS)), F.col("_left_out"))
+    return summed.select(level.alias("level"), "category", "subcategory", "product_number", "total_sales", "total_quantity", "total_orders")
+
+
 def revenue_by_customer(gold: Gold) -> DataFrame:
     """Total sales per customer with the full name, highest first."""
     return (_per_customer(gold, F.sum("sales").alias("totalrevenue_per_customer"))

@@ -40,3 +40,21 @@ def profile_columns(table: DataFrame) -> DataFrame:
         F.lit("YES" if c.nullable else "NO").alias("is_nullable"),
         F.col(f"n{i}").cast("long").alias("null_count")) for i, c in enumerate(table.schema)])
     return nulls.select(F.inline(rows))
+
+
+def control_totals(warehouse: Warehouse, tables: Sequence[str], layer: str = "bronze") -> DataFrame:
+    """(table_name, column_name, row_count, filled, characters) of every column, to compare with the source's own totals.
+
+    ``characters`` is the length of all values as text, in code points.  Each
+    table is read once, whatever the number of its columns.
+    """
+    out = None
+    for name in tables:
+        table = warehouse.read(layer, name)
+        sums = table.agg(F.count(F.lit(1)).alias("_rows"), *[x for c in table.columns for x in (
+            F.count(c).alias(f"_n_{c}"), F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).alias(f"_c_{c}"))])
+        rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"),
+                                  F.col(f"_n_{c}").alias("filled"), F.col(f"_c_{c}").alias("characters")) for c in table.columns])
+        rows = sums.select(F.inline(rows))
+        out = rows if out is None else out.unionByName(rows)
+    return out
