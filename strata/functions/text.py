@@ -27,11 +27,6 @@ def join_key(c: Column | str) -> Column:
     return F.upper(F.rtrim(col(c)))
 
 
-def sql_length(c: Column | str) -> Column:
-    """Length in characters ignoring trailing spaces; numbers count as text."""
-    return F.length(F.rtrim(col(c).cast("string")))
-
-
 def untrimmed(c: Column | str, strict: bool = False) -> Column:
     """True when a value carries padding.
 

@@ -241,6 +241,21 @@ def check_uncategorised_products(spark: SparkSession, source_dir: str) -> DataFr
                                                 silver_frame(spark, source_dir, "erp_px_cat_g1v2"))
 
 
+def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_report(gold_frames(spark, source_dir), REFERENCE_AS_OF)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_reconciliation(_raw(spark, source_dir, "crm_sales_details"), gold_frames(spark, source_dir))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores every version of the customers' records as gold.customer_history."""
+    wh = Warehouse.fresh(spark, "customer-history")
+    wh.write(buying.customer_history(_raw(spark, source_dir, "crm_cust_info"), REFERENCE_AS_OF), "gold", "customer_history")
+    return wh.read("gold", "customer_history")
+
+
 # -- layer tables -----------------------------------------------------------
 
 def _write_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -363,6 +378,15 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.publish_gold(spark, wh)
 
 
+def gold_data_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the star schema and lists its columns with their descriptions."""
+    wh = Warehouse.fresh(spark, "data-catalog", named=True)
+    _succeeded(pipeline.load_bronze(spark, source_dir, wh))
+    _succeeded(pipeline.load_silver(spark, wh, REFERENCE_AS_OF))
+    pipeline.publish_gold(spark, wh)
+    return catalog.data_catalog(wh)
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.warehouse_refresh(spark, source_dir, Warehouse.fresh(spark, "refresh"), REFERENCE_AS_OF)
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
-    concat_nullsafe, full_years, int_div, months_between_calendar, timestamp_literal, truncated_mean, years_between,
+    concat_nullsafe, full_years, int_div, int_to_date, months_between_calendar, repair_amount, timestamp_literal, truncated_mean,
+    years_between,
 )
 from strata.operators import lower_count_rank, top_ranked
 from strata.plans.gold import Gold
@@ -86,9 +87,22 @@ def _sketch_count(c: str, lg_k: int) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
+def distinct_keys(df: DataFrame, key: str) -> Column:
+    """The number of distinct values of a surrogate key, as a scalar subquery.
+
+    Keys are dense, so each task marks those it sees in bitmaps and only the
+    bitmaps are merged: one bit for a key, however often it occurs.
+    """
+    marked = df.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(key)).agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("_keys"))
+    return marked.agg(F.coalesce(F.sum("_keys"), F.lit(0))).scalar()
+
+
 def kpi_summary(gold: Gold, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """One row of headline figures.
 
+    Customers who bought are counted by bitmap, so the orders are the only
+    distinct values of the large aggregate and no line is multiplied for it.
     ``avg_price`` is the truncated mean of the sales amounts.  With
     ``approximate`` the two distinct counts come from HyperLogLog sketches
     with 2**lg_k buckets (relative standard error about 1.04 / sqrt(2**lg_k),
@@ -97,23 +111,22 @@ def kpi_summary(gold: Gold, approximate: bool = False, lg_k: int = 14) -> DataFr
     """
     if approximate:
         orders = _sketch_count("order_number", lg_k)
-        buyers = _sketch_count("customer_key", lg_k)
+        buyers = [_sketch_count("customer_key", lg_k).alias("total_placeorder_customers")]
     else:
-        orders = F.count_distinct("order_number")
-        buyers = F.count_distinct("customer_key")
+        orders, buyers = F.count_distinct("order_number"), []
     fact = gold.fact_sales.agg(
         F.sum("sales").alias("total_sales"),
         truncated_mean("sales").alias("avg_price"),
         F.sum("quantity").alias("total_quantity"),
         orders.alias("total_orders"),
-        buyers.alias("total_placeorder_customers"),
+        *buyers,
     )
     n_products = gold.dim_products.agg(F.count("product_name")).scalar()
     n_customers = gold.dim_customers.agg(F.count(F.lit(1))).scalar()
     return fact.select(
         "total_sales", "avg_price", "total_quantity", "total_orders",
         n_products.alias("total_products"), n_customers.alias("total_customers"),
-        "total_placeorder_customers",
+        "total_placeorder_customers" if approximate else distinct_keys(gold.fact_sales, "customer_key").alias("total_placeorder_customers"),
     )
 
 
@@ -326,3 +339,53 @@ def customer_report(gold: Gold, as_of: str, established_months: int = ESTABLISHE
         F.when(lifespan == 0, F.col("total_sales"))
          .otherwise(int_div("total_sales", lifespan)).cast("long").alias("avg_monthly_spend"),
     )
+
+
+# -- product summary --------------------------------------------------------
+
+def product_report(gold: Gold, as_of: str) -> DataFrame:
+    """One row per current product, sold or not: orders, customers, units, revenue and first and last sale.
+
+    Totals are 0 for products that never sold.  Order dates after ``as_of``
+    are mistakes: their lines count in every total but not in the first and
+    last sale.  The fact is first summed up per product and order, and its
+    distinct pairs of product and customer are counted on their own, so a
+    product with a large share of all lines is spread over many tasks.
+    """
+    sold = gold.fact_sales.where(F.col("product_key").isNotNull())
+    day = F.when(F.col("order_date") <= timestamp_literal(as_of).cast("date"), F.col("order_date"))
+    per_order = sold.groupBy("product_key", "order_number").agg(
+        F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales"), F.min(day).alias("first"), F.max(day).alias("last"))
+    totals = per_order.groupBy("product_key").agg(
+        F.count("order_number").alias("total_orders"), F.sum("quantity").alias("total_quantity"), F.sum("sales").alias("total_sales"),
+        F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date"))
+    customers = (sold.where(F.col("customer_key").isNotNull()).select("product_key", "customer_key").distinct()
+                 .groupBy("product_key").agg(F.count(F.lit(1)).alias("total_customers")))
+    known = gold.dim_products.select("product_key", "product_number", "product_name", "category", "subcategory", "product_line", "product_cost")
+    counts = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("total_orders", "total_customers", "total_quantity", "total_sales")]
+    return known.join(totals, "product_key", "left").join(customers, "product_key", "left").select(
+        *known.columns, *counts, int_div("total_sales", "total_orders").alias("avg_order_revenue"), "first_order_date", "last_order_date")
+
+
+# -- from the source's amounts to the reports' ------------------------------
+
+def revenue_reconciliation(order_lines: DataFrame, gold: Gold) -> DataFrame:
+    """Per order month, how the amounts in the raw ``order_lines`` become the revenue of the reports.
+
+    The source's own amounts, what repairing them changes, and what lines
+    add that match several rows of a dimension lead to the fact's revenue.
+    Missing amounts count as 0, and lines without a valid order date are one
+    NULL month.
+    """
+    month = F.trunc(int_to_date("sls_order_dt"), "month").alias("order_month")
+    repaired = repair_amount("sls_sales", "sls_quantity", "sls_price")
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0))
+    source = order_lines.groupBy(month).agg(F.count(F.lit(1)).alias("source_lines"), total("sls_sales").alias("source_sales"),
+                                            total(repaired).cast("long").alias("repaired"))
+    fact = gold.fact_sales.groupBy(F.trunc("order_date", "month").alias("fact_month")).agg(
+        F.count(F.lit(1)).alias("fact_lines"), total("sales").alias("fact_sales"))
+    # Every line is in the fact at least once, so both have the same months.
+    return source.join(fact, F.col("order_month").eqNullSafe(F.col("fact_month"))).select(
+        "order_month", "source_lines", "source_sales", (F.col("repaired") - F.col("source_sales")).alias("repair_change"),
+        (F.col("fact_lines") - F.col("source_lines")).alias("repeated_lines"), (F.col("fact_sales") - F.col("repaired")).alias("repeated_sales"),
+        "fact_lines", "fact_sales")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import join_key, months_between_calendar, timestamp_literal
-from strata.operators import as_of_join, merge_keeping_keys, pair_counts, with_stored_key
-from strata.plans.silver import clean_customers
+from strata.operators import as_of_join, close_ranges, merge_keeping_keys, pair_counts, with_stored_key
+from strata.plans.silver import clean_customers, clean_records
 from strata.session import materialize
 from strata.sources import Warehouse
 
@@ -95,3 +95,20 @@ def merge_customers(warehouse: Warehouse, delivery: DataFrame, as_of: _dt.dateti
     if merged is not None:
         warehouse.write(merged, "gold", "customers")
     return warehouse.read("gold", "customers")
+
+
+def customer_history(records: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
+    """Every version of each customer's record, with the days from ``valid_from`` to ``valid_to`` on which it was in force.
+
+    The record date begins a version, and a missing one is the oldest.  Of
+    records with the same customer and date the first in column order is
+    taken, so a record that is delivered twice changes nothing.
+    """
+    parts = ["cst_id", "cst_create_date"]
+    order = [F.col(c).asc_nulls_first() for c in records.columns if c not in parts]
+    versions = (records.where(F.col("cst_id").isNotNull())
+                .withColumn("_place", F.row_number().over(Window.partitionBy(*parts).orderBy(*order))).where("_place = 1").drop("_place"))
+    return close_ranges(clean_records(versions, as_of), "cst_id", "cst_create_date", "valid_to").select(
+        F.col("cst_id").alias("customer_id"), F.col("cst_create_date").alias("valid_from"), "valid_to",
+        F.col("cst_key").alias("customer_number"), F.col("cst_firstname").alias("first_name"), F.col("cst_lastname").alias("last_name"),
+        F.col("cst_marital_status").alias("marital_status"), F.col("cst_gender").alias("gender"))

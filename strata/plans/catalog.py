@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.schemas import LAYERS
+from strata.schemas import GOLD_OBJECTS, LAYERS
 from strata.sources import Warehouse
 
 
@@ -58,3 +58,16 @@ def control_totals(warehouse: Warehouse, tables: Sequence[str], layer: str = "br
         rows = sums.select(F.inline(rows))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def describe_columns(df: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
+    """``df`` with comments on its columns, which stored tables and the session catalog keep."""
+    return df.select(*[F.col(c).alias(c, metadata={"comment": descriptions[c]}) if c in descriptions else F.col(c) for c in df.columns])
+
+
+def data_catalog(warehouse: Warehouse, tables: Sequence[str] = GOLD_OBJECTS, layer: str = "gold") -> DataFrame:
+    """(table_name, column_name, ordinal_position, data_type, description) of every column, as the stored tables have it."""
+    rows = [(name, c.name, i, c.dataType.simpleString(), c.metadata.get("comment"))
+            for name in tables for i, c in enumerate(warehouse.read(layer, name).schema, 1)]
+    return warehouse.spark.createDataFrame(
+        rows, "table_name string, column_name string, ordinal_position int, data_type string, description string")

@@ -23,9 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.plans.catalog import describe_columns
 from strata.plans.gold import dim_customers, dim_products, fact_sales
 from strata.plans.silver import SILVER_TRANSFORMS
-from strata.schemas import GOLD_OBJECTS, SILVER_BY_NAME, SOURCES, TableSpec
+from strata.schemas import GOLD_DESCRIPTIONS, GOLD_OBJECTS, SILVER_BY_NAME, SOURCES, TableSpec
 from strata.sources import Warehouse, extract_file, read_extract
 
 AUDIT_COLUMNS = "layer string, table_name string, row_count bigint, status string"
@@ -124,18 +125,18 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
     The fact is rebuilt in the same run as the dimensions and joined to the
     stored dimension tables, so every surrogate key in it names the row it
-    was joined to.
+    was joined to.  Every column carries its description.
     """
+    def publish(df: DataFrame, name: str) -> int:
+        return warehouse.write(describe_columns(df, GOLD_DESCRIPTIONS[name]), "gold", name)
+
     s = {name: warehouse.read("silver", name) for name in SILVER_TRANSFORMS}
     counts = {
-        "dim_customers": warehouse.write(
-            dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "gold", "dim_customers"),
-        "dim_products": warehouse.write(
-            dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "gold", "dim_products"),
+        "dim_customers": publish(dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "dim_customers"),
+        "dim_products": publish(dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "dim_products"),
     }
-    counts["fact_sales"] = warehouse.write(
-        fact_sales(s["crm_sales_details"], warehouse.read("gold", "dim_customers"),
-                   warehouse.read("gold", "dim_products")), "gold", "fact_sales")
+    counts["fact_sales"] = publish(fact_sales(s["crm_sales_details"], warehouse.read("gold", "dim_customers"),
+                                              warehouse.read("gold", "dim_products")), "fact_sales")
     return spark.createDataFrame([(o, counts[o]) for o in GOLD_OBJECTS], "object_name string, row_count bigint")
 
 

@@ -74,9 +74,8 @@ def check_inverted_ranges(products: DataFrame) -> DataFrame:
 
 def preview_closed_ranges(products: DataFrame) -> DataFrame:
     """Raw product versions with end dates rebuilt from the next version's start."""
-    return products.select(
-        "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
-        close_ranges(["prd_key"], "prd_start_dt", [F.col("prd_id").asc_nulls_first()]).alias("prd_end_dt"))
+    return close_ranges(products, "prd_key", "prd_start_dt", "prd_end_dt", [F.col("prd_id").asc_nulls_first()]).select(
+        "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt")
 
 
 def orphan_sales(sales: DataFrame, clean_customers: DataFrame) -> DataFrame:

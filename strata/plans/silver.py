@@ -1,8 +1,8 @@
 """Silver layer: one cleansing transform per source table.
 
-Every transform is a single ``select`` over its bronze table (plus, for
-customers and products, one window keyed by the record id), so each reads only
-its own input and every rule sees the raw values.  All rows are stamped with
+Every transform is a single ``select`` over its bronze table (after picking the
+newest record of each customer, and closing the ranges of product versions), so
+each reads only its own input and every rule sees the raw values.  All rows are stamped with
 the run's reference time ``as_of`` in ``dwh_create_date``.
 """
 
@@ -47,7 +47,12 @@ def clean_customers(bronze: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
         bronze, ["cst_id"], [F.col("cst_create_date").desc_nulls_last()],
         [F.col(c).asc_nulls_first() for c in
          ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gender")])
-    return latest.select(
+    return clean_records(latest, as_of)
+
+
+def clean_records(records: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
+    """Trimmed names, standard marital status and gender of customer records, all of them kept."""
+    return records.select(
         "cst_id", "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
         trim_spaces("cst_lastname").alias("cst_lastname"),
@@ -66,7 +71,8 @@ def clean_products(bronze: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
     are rebuilt per original (unsplit) key from the next version's start.
     """
     key = F.col("prd_key")
-    return bronze.select(
+    versions = close_ranges(bronze, "prd_key", "prd_start_dt", "prd_end_dt", [F.col("prd_id").asc_nulls_first()])
+    return versions.select(
         "prd_id",
         F.replace(F.substring(key, 1, 5), F.lit("-"), F.lit("_")).alias("prd_cat_id"),
         key.substr(F.lit(7), F.greatest(F.length(key) - 6, F.lit(0))).alias("prd_key"),
@@ -74,7 +80,7 @@ def clean_products(bronze: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         "prd_start_dt",
-        close_ranges([key], "prd_start_dt", [F.col("prd_id").asc_nulls_first()]).alias("prd_end_dt"),
+        "prd_end_dt",
         _stamp(as_of),
     )
 

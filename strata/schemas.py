@@ -132,5 +132,41 @@ FACT_SALES_COLUMNS = (
     "order_number", "customer_key", "product_key", "order_date", "shipping_date", "due_date",
     "sales", "quantity", "price",
 )
+# What each column of the published tables holds; readers see it as the column's comment.
+GOLD_DESCRIPTIONS = {
+    "dim_customers": dict(zip(DIM_CUSTOMERS_COLUMNS, (
+        "Number of the customer row that facts refer to, 1 to N without gaps",
+        "Customer id in the CRM system",
+        "Customer number, which links the CRM and ERP records",
+        "First name without surrounding spaces",
+        "Last name without surrounding spaces",
+        "Country of residence; n/a if the ERP system has it blank, NULL if it has no record",
+        "Female, Male or n/a; taken from the CRM system where it knows it, else from the ERP system",
+        "Married, Single or n/a",
+        "Date of birth; NULL if missing or in the future",
+        "Date of the newest CRM record of the customer"))),
+    "dim_products": dict(zip(DIM_PRODUCTS_COLUMNS, (
+        "Number of the product row that facts refer to, 1 to N without gaps",
+        "Id of the current product version in the CRM system",
+        "Product number, as order lines name it",
+        "Product name",
+        "Category id, which links the product to its category",
+        "Main category, such as Bikes",
+        "Part of the category",
+        "Mountain, Road, Touring, Other Sales or n/a",
+        "Whether products of the subcategory need maintenance",
+        "Cost of one unit in whole currency units; 0 if unknown",
+        "First day on which the current version is valid"))),
+    "fact_sales": dict(zip(FACT_SALES_COLUMNS, (
+        "Order that the line belongs to",
+        "Customer who ordered, as in dim_customers; NULL if unknown",
+        "Product ordered, as in dim_products; NULL if it is not a current product",
+        "Day of the order; NULL if the source has no valid date",
+        "Day of the shipment; NULL if the source has no valid date",
+        "Day by which payment is due; NULL if the source has no valid date",
+        "Amount of the line in whole currency units, recomputed where the source's is wrong",
+        "Units ordered",
+        "Price of one unit in whole currency units, derived from the amount where it is missing"))),
+}
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 LAYERS = ("bronze", "silver", "gold")

@@ -74,17 +74,15 @@ def category_revenue(lines: DataFrame, products_dim: DataFrame, customers_dim: D
     Each line is matched to the stored dimensions exactly as the sales fact
     matches it: once per product row with its product number (the NULL
     category when none) and once per customer row with its customer id.  The
-    customer side only contributes its multiplicity.  Lines are summed per
-    product and customer before they meet the customers, and per product
-    before they meet the products, so a hot product or customer is reduced
-    where its lines are read.
+    customer side only contributes its multiplicity, and only the few
+    customers with several rows are looked up for it.  Lines are summed per
+    product before they meet the products, so a hot product is reduced where
+    its lines are read.
     """
-    weights = customers_dim.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_w"))
-    per_customer = (lines.groupBy(join_key("sls_prd_key").alias("_sk"), "sls_cust_id")
-                    .agg(F.sum(F.col("sls_sales").cast("long")).alias("_sales"))
-                    .join(weights, F.col("sls_cust_id") == F.col("customer_id"), "left"))
-    per_product = per_customer.groupBy("_sk").agg(
-        F.sum(F.col("_sales") * F.coalesce(F.col("_w"), F.lit(1))).alias("_sales"))
+    weights = customers_dim.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_w")).where("_w > 1")
+    weighted = lines.join(weights, F.col("sls_cust_id") == F.col("customer_id"), "left")
+    per_product = weighted.groupBy(join_key("sls_prd_key").alias("_sk")).agg(
+        F.sum(F.col("sls_sales").cast("long") * F.coalesce(F.col("_w"), F.lit(1))).alias("_sales"))
     categories = products_dim.select(join_key("product_number").alias("_pk"), "category")
     return (per_product.join(categories, F.col("_sk") == F.col("_pk"), "left")
             .groupBy("category").agg(F.sum("_sales").alias("total_per_category")))
