@@ -36,6 +36,20 @@ class RankQueue:
         self.words = [0] * ((ranks >> _WORD_BITS) + 1)
         self.buckets: list[list[int] | None] = [None] * (ranks + 1)
 
+    def fill(self, ranks: list[int | None]) -> None:
+        """Push the positions of all ranks into the empty queue; None has no rank."""
+        buckets, words, top = self.buckets, self.words, self.top
+        for position, rank in enumerate(ranks):
+            if rank is not None:
+                if buckets[rank]:
+                    buckets[rank].append(position)
+                else:
+                    buckets[rank] = [position]
+                    word = rank >> _WORD_BITS
+                    words[word] |= 1 << (rank & ((1 << _WORD_BITS) - 1))
+                    top |= 1 << word
+        self.top = top
+
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets[rank]
         if bucket:
@@ -46,19 +60,23 @@ class RankQueue:
         self.words[word] |= 1 << (rank & ((1 << _WORD_BITS) - 1))
         self.top |= 1 << word
 
-    def pop(self) -> tuple[int, int]:
-        word = (self.top & -self.top).bit_length() - 1
-        bits = self.words[word]
-        low = bits & -bits
-        rank = (word << _WORD_BITS) + low.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.buckets[rank] = None
-            self.words[word] = bits = bits ^ low
+    def __iter__(self) -> Iterator[tuple[int, int]]:
+        """Take entries out until none is left, also those pushed meanwhile."""
+        buckets, words = self.buckets, self.words
+        while top := self.top:
+            word = (top & -top).bit_length() - 1
+            bits = words[word]
+            low = bits & -bits
+            rank = (word << _WORD_BITS) + low.bit_length() - 1
+            bucket = buckets[rank]
+            if len(bucket) > 1:
+                yield rank, heappop(bucket)
+                continue
+            buckets[rank] = None
+            words[word] = bits = bits ^ low
             if not bits:
-                self.top &= self.top - 1
-        return rank, position
+                self.top = top & (top - 1)
+            yield rank, bucket[0]
 
 
 class BytePairEncoder:
@@ -91,17 +109,14 @@ class BytePairEncoder:
         whole = rank_of(piece)
         if whole is not None:
             return [whole]
-        end, push, pop = len(piece), queue.push, queue.pop
+        end, push = len(piece), queue.push
         ids = [self.byte_ids[b] for b in piece]
         after = list(range(1, end + 2))
         before = list(range(-1, end))
         pair = [self.byte_pairs[a << 8 | b] for a, b in zip(piece, piece[1:])]
         pair.append(None)
-        for at, rank in enumerate(pair):
-            if rank is not None:
-                push(rank, at)
-        while queue.top:
-            rank, at = pop()
+        queue.fill(pair)
+        for rank, at in queue:
             if pair[at] != rank:
                 continue
             ids[at] = rank

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,8 @@ Q = 8                          # bytes of a q-gram, so that one fits a 64-bit nu
 EDITS_PERCENT = 10             # edits that a passage may have, in hundredths of its length
 PART, STEP = 96, 32            # bytes of the windows of longer items, and from one window to the next
 HEAD = 64                      # bytes of an item that are aligned first
-BENCHMARK_BYTES = 16_000_000   # benchmark text that tasks hold at a time
+BENCHMARK_BYTES = 4_000_000    # benchmark text that tasks index at a time
+LEAST_BYTES = 8                # bytes of the shortest items; shorter ones are words that any text may hold
 CHUNK_BYTES = 1 << 20          # document text that a task searches at a time
 _GAP = 1 << 10                 # zero bytes between documents at least, more than any band is wide
 
@@ -46,26 +49,39 @@ class PassageIndex:
     """Where each q-gram of the benchmark occurs.
 
     A passage of m bytes with k edits still shares m - Q + 1 - k * Q q-grams
-    with the original, all on diagonals at most k apart.  k is the allowed
-    share of m, or less for short items, so that this count is positive.
+    with the original, all on diagonals at most k apart.  For items so short
+    that this leaves no q-gram, one of k + 1 pieces must occur unedited; they
+    are found by these pieces.
 
     Items longer than ``PART`` also count by windows with the same share of
     edits, so that any ``PART + STEP`` bytes of them are found on their own.
     """
 
-    def __init__(self, items: list[tuple[int, str]], edits_percent: int):
-        kept = [(i, text, len(t.encode())) for i, t in items if len(text := plain(encoded(t))[0]) >= Q]
-        self.ids = [i for i, _, _ in kept]
-        self.texts = [t for _, t, _ in kept]
-        self.lengths = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = np.minimum(np.array([n for _, _, n in kept], np.int64) * edits_percent // 100, (self.lengths - Q) // Q)
-        self.least = self.lengths - Q + 1 - self.edits * Q
+    def __init__(self, items: Iterable[tuple[int, str]], edits_percent: int, least_bytes: int = LEAST_BYTES):
+        kept, short = [], []
+        for i, t in items:
+            text = plain(encoded(t))[0]
+            # Long gaps count towards the edits as far as the q-grams allow.
+            edits = next((k for n in (len(t.encode()), len(text)) if (k := n * edits_percent // 100) <= (len(text) - Q) // Q), None)
+            if edits is not None:
+                kept.append((i, text, edits))
+            elif len(text) >= max(least_bytes, 1):
+                short.append((i, text, len(text) * edits_percent // 100))
+        self.ids = [i for i, _, _ in kept + short]
+        self.texts = [t for _, t, _ in kept + short]
+        self.lengths = np.array([len(t) for _, t, _ in kept], np.int64)
+        self.short = range(len(kept), len(kept) + len(short))
+        self.edits = np.array([k for _, _, k in kept + short], np.int64)
+        self._index([t for _, t, _ in kept], edits_percent)
+
+    def _index(self, texts: list[np.ndarray], edits_percent: int) -> None:
+        self.least = self.lengths - Q + 1 - self.edits[:len(texts)] * Q
         self.windows = np.where(self.lengths > PART, (self.lengths - PART) // STEP + 1, 0)
         self.first_window = np.cumsum(self.windows) - self.windows
         self.part_edits = min(PART * edits_percent // 100, (PART - Q) // Q)
         self.part_least = PART - Q + 1 - self.part_edits * Q
-        codes = np.concatenate([np.empty(0, "<u8"), *map(grams, self.texts)])
-        owner = np.repeat(np.arange(len(kept)), self.lengths - Q + 1)
+        codes = np.concatenate([np.empty(0, "<u8"), *map(grams, texts)])
+        owner = np.repeat(np.arange(len(texts)), self.lengths - Q + 1)
         place = np.arange(len(codes)) - np.repeat(np.cumsum(self.lengths - Q + 1) - (self.lengths - Q + 1), self.lengths - Q + 1)
         order = np.argsort(codes, kind="stable")
         self.codes, first, self.counts = np.unique(codes[order], return_index=True, return_counts=True)
@@ -86,6 +102,8 @@ class PassageIndex:
 
     def regions(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First diagonals of the bands that share enough q-grams: rows of (item, diagonal) and of (window, diagonal)."""
+        if not len(self.lengths):
+            return np.empty((0, 2), np.int64), np.empty((0, 2), np.int64)
         codes = grams(data)
         at = np.flatnonzero(self.seen[self._slot(codes)])
         found = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
@@ -124,6 +142,18 @@ class PassageIndex:
         keys = keys[hits >= self.part_least]
         return np.column_stack([keys >> 40, (keys & ((1 << 40) - 1)) * (self.part_edits + 1) - self.lengths.max()])
 
+    def short_places(self, data: np.ndarray) -> list[tuple[int, int]]:
+        """Items too short for q-grams, and the first diagonals of the bands around each unedited piece of them."""
+        packed, found = data.tobytes(), set()
+        for item in self.short:
+            text, k = self.texts[item].tobytes(), int(self.edits[item])
+            for a, b in itertools.pairwise(len(text) * i // (k + 1) for i in range(k + 2)):
+                at = packed.find(text[a:b])
+                while at >= 0:
+                    found.add((item, at - a - k))
+                    at = packed.find(text[a:b], at + 1)
+        return sorted(found)
+
     @staticmethod
     def align(data: np.ndarray, text: np.ndarray, k: int, diagonal: int) -> tuple[int, int, int] | None:
         """Start, end and edits of the best match in the band, or None beyond ``k`` edits.
@@ -231,7 +261,7 @@ class PassageIndex:
         data, kept = plain(gap.join([*packed, b""]))
         starts = np.cumsum([0, *(len(p) + len(gap) for p in packed)])
         items, windows = self.regions(data)
-        whole = [(item, *match) for item, diagonal in self._promising(data, items).tolist()
+        whole = [(item, *match) for item, diagonal in [*self._promising(data, items).tolist(), *self.short_places(data)]
                  if (match := self.align(data, self.texts[item], int(self.edits[item]), diagonal))]
         found = [(*x, True) for x in whole] + [(*x, False) for x in self.partial(data, windows, whole)]
         at = np.flatnonzero(kept) if found else kept
@@ -251,14 +281,23 @@ class PassageIndex:
         return kept
 
 
-def indexes(benchmark: DataFrame, edits_percent: int, id_col: str, text_col: str) -> Iterator[PassageIndex]:
-    """The benchmark as indexes of at most about ``BENCHMARK_BYTES`` of text each."""
+@functools.lru_cache(1)
+def passage_index(items: tuple[tuple[int, str], ...], edits_percent: int, least_bytes: int) -> PassageIndex:
+    """One index for all tasks of a worker process."""
+    return PassageIndex(items, edits_percent, least_bytes)
+
+
+def slices(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The distinct items of the benchmark in slices of about ``BENCHMARK_BYTES`` of text.
+
+    Tasks get the texts and index them, since an index is many times larger.
+    """
     items = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = -(-size // BENCHMARK_BYTES)
-    for i in range(slices):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(slices)) == i).collect()
-        yield PassageIndex(sorted(((r.id, r.text) for r in part), key=str), edits_percent)
+    count = -(-size // BENCHMARK_BYTES)
+    for i in range(count):
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == i).collect()
+        yield tuple(sorted(((r.id, r.text) for r in part), key=str))
 
 
 def chunks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -275,7 +314,7 @@ def chunks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch,
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits_percent: int = EDITS_PERCENT, id_col: str = "doc_id",
-                    text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", least_bytes: int = LEAST_BYTES) -> DataFrame:
     """Benchmark items that occur in documents, whole or in long parts, also with up to ``edits_percent`` hundredths of their bytes edited.
 
     Returns one row per occurrence: ``doc_id``, ``item_id``, ``start`` and
@@ -283,15 +322,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits_percent: int =
     for parts; any ``PART + STEP`` bytes of an item are found.  Case, and which
     and how many ASCII signs or white space stand between words, make no difference.
 
-    NULL and empty texts hold nothing, and items under 8 bytes are never
-    found.  Repeated documents repeat their rows.  Without documents or items
+    NULL and empty texts hold nothing.  Items under ``least_bytes`` bytes are
+    not looked for.  Repeated documents repeat their rows.  Without documents or items
     the result is empty.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
-    def find(index: PassageIndex):
+    def find(items: tuple[tuple[int, str], ...]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = passage_index(items, edits_percent, least_bytes)
             for part, texts in (c for batch in batches for c in chunks(batch, 1)):
                 found = [(i, leak) for i, leaks in enumerate(index.search(texts)) for leak in leaks]
                 yield pa.record_batch([part[0].take(pa.array([i for i, _ in found], pa.int64())),
@@ -301,22 +341,27 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits_percent: int =
         return run
 
     out = docs.sparkSession.createDataFrame([], f"doc_id {kind}, {LEAK_SCHEMA}")
-    for index in indexes(benchmark, edits_percent, item_id_col, item_text_col):
-        out = out.unionByName(rows.mapInArrow(find(index), f"doc_id {kind}, {LEAK_SCHEMA}"))
+    for items in slices(benchmark, item_id_col, item_text_col):
+        out = out.unionByName(rows.mapInArrow(find(items), f"doc_id {kind}, {LEAK_SCHEMA}"))
     return out
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, edits_percent: int = EDITS_PERCENT, text_col: str = "text",
-                  item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, whole or in part, in the same columns."""
+                  item_id_col: str = "item_id", item_text_col: str = "text", least_bytes: int = LEAST_BYTES) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, whole or in part, in the same columns.
+
+    Passages are those of ``benchmark_leaks``.  Rows with NULL or empty text
+    stay, repeated rows stay or go together, and without items all rows stay.
+    """
     at = docs.columns.index(text_col)
 
-    def keep(index: PassageIndex):
+    def keep(items: tuple[tuple[int, str], ...]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = passage_index(items, edits_percent, least_bytes)
             for part, texts in (c for batch in batches for c in chunks(batch, at)):
                 yield part.filter(pa.array([not leaks for leaks in index.search(texts)]))
         return run
 
-    for index in indexes(benchmark, edits_percent, item_id_col, item_text_col):
-        docs = docs.mapInArrow(keep(index), docs.schema)
+    for items in slices(benchmark, item_id_col, item_text_col):
+        docs = docs.mapInArrow(keep(items), docs.schema)
     return docs

@@ -311,5 +311,5 @@ def one_of_each_component(docs: DataFrame, words: int = 5, percent: int = 80, id
     Rows that repeat the smallest id all stay, and so do rows without an id.
     """
     found = similar_documents(docs, words, percent, id_col, text_col)
-    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs[id_col] == F.col("_other"), "left_anti")
+    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(others, id_col, "left_anti").select(*docs.columns)

@@ -8,30 +8,68 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import materialize
+
 
 def remainder(id_col: str, parts: int) -> Column:
     """CRC-32 of the id as text, modulo ``parts``: a stable split into folds."""
     return F.crc32(F.col(id_col).cast("string")) % parts
 
 
+# Bytes of text of each label that the driver takes.
+SAMPLE_BYTES = 32_000_000
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, learn_from: Column,
-                    id_col: str = "doc_id", text_col: str = "text") -> pd.DataFrame:
-    """Up to ``per_class`` documents of each label (0 and 1) on the driver, as ``text`` and ``label``.
+                    id_col: str = "doc_id", text_col: str = "text", most_bytes: int = SAMPLE_BYTES) -> pd.DataFrame:
+    """Up to ``per_class`` documents and ``most_bytes`` bytes of each label (0 and 1) on the driver, as ``text`` and ``label``.
 
     Rows are drawn by a hash of their id among those where ``learn_from``
     holds, so the same tables give the same sample.  Labels other than 0 and 1
-    and documents with NULL text are left out.
+    and documents with NULL text are left out, and so are ids whose texts
+    alone take more than a hundredth of the bytes.
     """
     known = labels.where(learn_from).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     drawn = [known.where(f"label = {y}").distinct().orderBy(F.xxhash64("id"), "id").limit(per_class) for y in (0, 1)]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    sample = rows.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").toPandas()
+    drawn = materialize(drawn[0].unionByName(drawn[1]), "labelled-ids")
+    sizes = (rows.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.sum(F.octet_length("text")).alias("bytes"))
+             .where(F.col("bytes") <= most_bytes // 100))
+    taken = F.sum("bytes").over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
+    kept = sizes.withColumn("taken", taken).where(F.col("taken") <= most_bytes).select("id", "label")
+    sample = rows.join(F.broadcast(kept), "id").toPandas()
     return sample.sort_values(["id", "text"], ignore_index=True)[["text", "label"]]
 
 
+def split_sample(sample: pd.DataFrame, parts: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The sample in random order without every ``parts``-th row of each label, and these rows.
+
+    With a single row of a label there is nothing to divide, and both are the whole sample.
+    """
+    shuffled = sample.sample(frac=1, random_state=7)
+    turn = shuffled.groupby("label").cumcount() % parts
+    if shuffled.label[turn > 0].nunique() < 2:
+        return shuffled, shuffled
+    return shuffled[turn > 0], shuffled[turn == 0]
+
+
+@dataclass
+class SameScore:
+    """The score of every text when only one label, or none, is known: how common label 1 is, counting one more text of each label."""
+
+    score: float
+
+    @classmethod
+    def fit(cls, labels: pd.Series) -> "SameScore":
+        return cls((int(labels.sum()) + 1) / (len(labels) + 2))
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        return np.full(len(texts), self.score)
+
+
 @dataclass
 class Logistic:
     """Logistic regression on a few measures, their squares included."""

@@ -9,11 +9,17 @@ import pyarrow as pa
 from pyarrow import fs
 
 
+def arrow_uri(uri: str) -> str:
+    """The URI as pyarrow takes it: Spark's names of S3, ``s3a`` and ``s3n``, become ``s3``."""
+    scheme, colon, rest = uri.partition("://")
+    return f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else uri
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI; a plain path or ``file:`` URI is local or mounted."""
     if uri.startswith("file:"):
         uri = "/" + uri[len("file:"):].lstrip("/")
-    return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
+    return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def new_file(folder: str, kind: str) -> str:

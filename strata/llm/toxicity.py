@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import Logistic, labelled_sample, score_texts
+from strata.llm.labelled import Logistic, SameScore, labelled_sample, score_texts, split_sample
 
 # Letters that digits and symbols are used for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a",
@@ -38,15 +38,15 @@ _CODES[ord("a"):ord("z") + 1] = _CODES[ord("A"):ord("Z") + 1] = range(1, 27)
 _CODES[128:] = 27
 
 # Single characters spaced apart, which may be several words.
-SPACED = re.compile(r"(?<!\S)\S(?:[ ._-]\S){2,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)\S(?:(?:[ ._-]\S){2,}|(\s{2,}|[\t\n])\S(?:\1\S)+)(?!\S)")
 _DECORATION = re.compile(r"^[^\w\s@$]+|([^\w\s])\1\1+$|[^\w\s@$]+$")
-# Letters next to anything else, or doubled.
-_DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]|([^\W\d_])\1")
+# Letters next to anything else, or doubled, or signs that stand for letters.  A number stays a number.
+_DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]|([^\W\d_])\1|[@$!|+(€£]")
 
-# Labelled documents of each class that the model learns from, and the most
-# word features that it keeps.
+# Labelled documents of each class that the model learns from.
 SAMPLE_PER_CLASS = 6000
-FEATURES = 20_000
+# Bytes of text whose runs are counted at a time.
+COUNTED_BYTES = 1 << 20
 
 
 def character_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -58,12 +58,14 @@ def character_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS ** ORDER, np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                codes = _CODES[np.frombuffer(("   " + "   ".join(batch[0].slice(start, 1024).to_pylist())).encode(), np.uint8)]
-                runs = codes[:-3]
-                for i in range(1, ORDER):
-                    runs = runs * SYMBOLS + codes[i:len(codes) - 3 + i]
-                total += np.bincount(runs, minlength=len(total))
+            for start in range(0, batch.num_rows, 256):
+                text = np.frombuffer(("   " + "   ".join(batch[0].slice(start, 256).to_pylist())).encode(), np.uint8)
+                for at in range(0, len(text) - 3, COUNTED_BYTES):
+                    codes = _CODES[text[at:at + COUNTED_BYTES + 3]]
+                    runs = codes[:-3]
+                    for i in range(1, ORDER):
+                        runs = runs * SYMBOLS + codes[i:len(codes) - 3 + i]
+                    total += np.bincount(runs, minlength=len(total))
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(found), pa.array(total[found])], ["run", "n"])
 
@@ -158,7 +160,7 @@ class ToxicityModel:
         out, at = [], 0
         for run in SPACED.finditer(text):
             out += text[at:run.start()].split()
-            out.append(" ".join(run[0][::2]))
+            out.append(" ".join(run[0].split() if run[1] else run[0][::2]))
             at = run.end()
         return out + text[at:].split()
 
@@ -166,10 +168,9 @@ class ToxicityModel:
         """Two thirds of the labelled texts weigh the words, the rest calibrates the score.
 
         A feature's evidence is the log ratio of its frequencies in toxic and in other texts.
+        Both labels must occur in the sample.
         """
-        shuffled = sample.sample(frac=1, random_state=7)
-        fold = np.arange(len(shuffled)) % 3
-        learn, rest = shuffled[fold > 0], shuffled[fold == 0]
+        learn, rest = split_sample(sample, 3)
         counts = {0: collections.Counter(), 1: collections.Counter()}
         memory: dict[str, list[str]] = {}
         for text, label in zip(learn.text, learn.label):
@@ -188,7 +189,7 @@ class ToxicityModel:
             # At least three documents, and more than chance would bring.
             if n >= 3 and ratio > 1 and (n / toxic - m / other) ** 2 > 9 * (n + m) / (toxic + other) * (1 / toxic + 1 / other):
                 weights[name] = ratio
-        self.evidence = dict(sorted(weights.items(), key=lambda x: (-x[1] * counts[1][x[0]], x[0]))[:FEATURES])
+        self.evidence = weights
         self.calibration = Logistic.fit(self.measure(rest.text.tolist()), rest.label.to_numpy())
         return self
 
@@ -216,13 +217,18 @@ class ToxicityModel:
         return self.calibration(self.measure(texts))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """A language model of all documents, and word evidence from up to ``per_class`` documents of each ``toxic`` label."""
-    model = ToxicityModel(Restorer(language_model(character_counts(docs))))
-    return model.fit(labelled_sample(docs, labels, "toxic", per_class, learn_from))
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel | SameScore:
+    """A language model of all documents, and word evidence from up to ``per_class`` documents of each ``toxic`` label.
+
+    Where only one of the labels is known, or none, all texts get the same score.
+    """
+    sample = labelled_sample(docs, labels, "toxic", per_class, learn_from)
+    if sample.label.nunique() < 2:
+        return SameScore.fit(sample.label)
+    return ToxicityModel(Restorer(language_model(character_counts(docs)))).fit(sample)
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def toxicity_scores(docs: DataFrame, model: ToxicityModel | SameScore) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every row, from its whole text.
 
     NULL and empty texts get the score of a text without evidence.  Repeated

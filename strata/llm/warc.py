@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import re
 import struct
@@ -174,10 +175,14 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     Per record: ``page_id``, ``payload_bytes`` and ``payload_digest`` of the
     full payload (also for revisits), ``record_type``, ``refers_to`` and ``url``.
+
+    The frames are dealt over all tasks, however few the archives.  A task
+    reads its frames archive by archive, and each seek table once.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seek = functools.lru_cache(1)(read_seek_table)
         for archive, frame in ((r["archive"], r["frame"]) for b in batches for r in b.to_pylist()):
-            data, at, rows = read_frame(archive, read_seek_table(archive)[frame]), 0, []
+            data, at, rows = read_frame(archive, seek(archive)[frame]), 0, []
             while at < len(data):
                 row, at = parse(data, at)
                 rows.append(row)
@@ -185,7 +190,9 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())])
-    return index.select("archive", "frame").distinct().mapInArrow(read, RECORD_SCHEMA)
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = index.select("archive", "frame").repartition(tasks, "archive", "frame").distinct()
+    return frames.sortWithinPartitions("archive", "frame").mapInArrow(read, RECORD_SCHEMA)
 
 
 def fetch_payloads(index: DataFrame) -> DataFrame:
@@ -194,8 +201,9 @@ def fetch_payloads(index: DataFrame) -> DataFrame:
     Returns ``page_id`` and ``payload``; a revisit's is NULL, as its response holds it.
     """
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seek = functools.lru_cache(16)(read_seek_table)
         for row in (r for b in batches for r in b.to_pylist()):
-            data = read_frame(row["archive"], read_seek_table(row["archive"])[row["frame"]])
+            data = read_frame(row["archive"], seek(row["archive"])[row["frame"]])
             found, _ = parse(data[row["offset"]:row["offset"] + row["length"]])
             payload = found["payload"] if found["record_type"] == "response" else None
             yield pa.record_batch([pa.array([row["page_id"]], pa.int64()), pa.array([payload], pa.binary())], ["page_id", "payload"])

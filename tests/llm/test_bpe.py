@@ -24,12 +24,12 @@ def test_same_ids_as_tiktoken(text):
 
 @given(st.lists(st.tuples(st.integers(0, 999), st.integers(0, 50)), max_size=60))
 def test_queue_pops_in_order(entries):
-    queue, got = RankQueue(999), []
+    queue = RankQueue(999)
     for entry in entries:
         queue.push(*entry)
-    while queue.top:
-        got.append(queue.pop())
-    assert got == sorted(entries)
+    assert list(queue) == sorted(entries) and not queue.top
+    queue.fill([rank for rank, _ in entries])
+    assert list(queue) == sorted((rank, i) for i, (rank, _) in enumerate(entries))
 
 
 def test_documents_round_trip(spark):

@@ -1,3 +1,4 @@
+import itertools
 import os
 
 import numpy as np
@@ -5,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import Logistic, remainder
+from strata.llm.labelled import Logistic, labelled_sample, remainder
 from strata.llm.quality import fit_quality, quality_scores
 from strata.llm.toxicity import Restorer, ToxicityModel, character_counts, fit_toxicity, language_model, toxicity_scores
 
@@ -79,3 +80,51 @@ def test_calibration_settles_on_nearly_separable_data():
     for spread in (0.0, 0.02, 0.3):
         x = np.column_stack([rng.normal(0, spread, 4000) - y, rng.standard_t(2, 4000)])
         assert ((Logistic.fit(x, y)(x) >= 0.5) == y).mean() > 0.9
+
+
+@pytest.mark.parametrize("labels,expected", [([], 0.5), ([(1, 1, 1), (2, 1, 1)], 0.75), ([(1, 0, 0)], 1 / 3), ([(1, 1, 1), (3, 0, 0)], None)])
+def test_few_or_no_labels(spark, labels, expected):
+    docs = spark.createDataFrame([(1, "good words"), (2, "more good words"), (3, "bad"), (4, None), (5, "")], "doc_id long, text string")
+    known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    for fit, score in ((fit_quality, quality_scores), (fit_toxicity, toxicity_scores)):
+        scores = [r.score for r in score(docs, fit(docs, known, F.lit(True))).collect()]
+        assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
+        assert expected is None or scores == pytest.approx([expected] * 5)
+        none = docs.limit(0)
+        assert score(none, fit(none, known, F.lit(True))).count() == 0
+
+
+def test_sample_is_bounded_in_bytes(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), F.when(F.col("id") == 7, 5000).otherwise(10).cast("int")).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    sample = labelled_sample(docs, labels, "toxic", 1000, F.lit(True), most_bytes=1500)
+    assert sample.groupby("label").text.agg(lambda t: t.str.len().sum()).to_dict() == {0: 1500, 1: 1500}
+
+
+def every_reading(restore, word):
+    """The lowest-cost reading, found by pricing each combination of choices."""
+    best = {}
+    for path in itertools.product(*restore.lattice(word)):
+        text, cost, state = "".join(letter for letter, _ in path), 0.0, (0, 0, 0)
+        for c in text + " ":
+            code = 0 if c == " " else ord(c) - 96 if "a" <= c <= "z" else 27
+            cost += restore.costs.item(*state, code)
+            state = (*state[1:], code)
+        best[text] = min(best.get(text, 1e9), cost + sum(extra for _, extra in path))
+    return min(best.values()), best
+
+
+def test_decoder_equals_trying_every_reading(spark):
+    texts = ["the stupid moron said hello to all people", "good letters and plain words"] * 50
+    restore = Restorer(language_model(character_counts(spark.createDataFrame([(t,) for t in texts], "text string"))))
+    for word in ("5tup1d", "m0r.0n", "l0o$e|", "a l l", "4$$", "p.l-4y", "he11oo", "é1#t"):
+        least, readings = every_reading(restore, word)
+        found = restore.decode(word)
+        assert min(cost for text, cost in readings.items() if " ".join(text.split()) == found) == pytest.approx(least, abs=1e-3), word
+
+
+def test_signs_alone_and_wide_gaps_are_decoded(spark):
+    texts = ["the ass said so", "an idiot and an ass"] * 50
+    restore = Restorer(language_model(character_counts(spark.createDataFrame([(t,) for t in texts], "text string"))))
+    assert restore("4$$") == "ass" and restore("455") == "455"
+    assert [restore(w) for w in ToxicityModel.words("an i  d  i  o  t so")] == ["an", "idiot", "so"]

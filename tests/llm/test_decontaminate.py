@@ -86,3 +86,17 @@ def test_documents_with_passages_go(spark):
     assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "4", "None"]
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0 and without_leaks(docs, benchmark.limit(0)).count() == len(rows)
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items_equal_the_full_table():
+    rng = random.Random(8)
+    items = [(i, "".join(rng.choice("abcdefg") for _ in range(n))) for i, n in enumerate((8, 10, 12, 15, 21, 23, 30, 31, 39))]
+    index = PassageIndex([*items, (99, "tiny")], 10)
+    assert len(index.short) > 3
+    for _ in range(80):
+        i, item = rng.choice(items)
+        text = "".join(rng.choice("hijkl") for _ in range(20)) + edited(rng, item, rng.randint(0, 4)) + "hijkl"
+        found = {x["item_id"]: x["edits"] for x in index.search([text, "tiny"])[0]}
+        assert found == {n: d for n, it in items if (d := distance(it.encode(), text.encode())) <= len(it) // 10}, text
+    # Only short items, and with the limit lowered also the shortest.
+    assert [x["item_id"] for x in PassageIndex([(99, "tiny")], 10, least_bytes=1).search(["so tiny a text"])[0]] == [99]

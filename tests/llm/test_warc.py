@@ -3,7 +3,9 @@ import hashlib
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
+from strata.llm.storage import arrow_uri
 from strata.llm.warc import fetch_payloads, read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, sha1 string"
@@ -41,3 +43,14 @@ def test_archives_are_plain_zstandard(spark, scratch):
 
 def test_no_pages(spark, scratch):
     assert read_archives(write_archives(spark.createDataFrame([], SCHEMA), scratch + "/w", "2025-01-01T00:00:00Z")).count() == 0
+
+
+def test_many_tasks_read_one_archive(spark, scratch):
+    pages = spark.range(300).select(F.col("id").alias("page_id"), F.repeat(F.col("id").cast("string"), 200).alias("html"), F.lit(None).cast("string").alias("url"))
+    records = read_archives(write_archives(pages.coalesce(1), scratch, "2025-01-01T00:00:00Z", frame_bytes=4000))
+    assert records.select(F.spark_partition_id()).distinct().count() > 4 and records.count() == 300
+
+
+def test_store_names_of_spark():
+    assert arrow_uri("s3a://bucket/a b") == arrow_uri("s3://bucket/a b") == "s3://bucket/a b"
+    assert arrow_uri("/mnt/s3a://x") == "/mnt/s3a://x"
