@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import streaming
-from strata.plans import analytics, buying, catalog, gold, pipeline, quality
+from strata.plans import analytics, buying, catalog, forecast, gold, pipeline, quality
 from strata.plans.gold import Gold, build_gold
 from strata.plans.silver import SILVER_TRANSFORMS
 from strata.schemas import SILVER_BY_NAME, SOURCE_BY_NAME
@@ -471,6 +471,10 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
                                      REFERENCE_AS_OF)
 
 
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.demand_forecast(silver_frame(spark, source_dir, "crm_sales_details"), _dt.date.fromisoformat(REFERENCE_AS_OF[:10]))
+
+
 def load_delivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the text files of the source systems into bronze tables and report their control totals."""
     wh = Warehouse.fresh(spark, "delivered-files")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import join_key, months_between_calendar, timestamp_literal
-from strata.operators import as_of_join, close_ranges, merge_keeping_keys, pair_counts, with_stored_key
+from strata.operators import as_of_join, close_ranges, lookup_key, merge_keeping_keys, pair_counts, with_stored_key
 from strata.plans.silver import clean_customers, clean_records
 from strata.session import materialize
 from strata.sources import Warehouse
@@ -97,6 +97,41 @@ def merge_customers(warehouse: Warehouse, delivery: DataFrame, as_of: _dt.dateti
     return warehouse.read("gold", "customers")
 
 
+def load_order_lines(warehouse: Warehouse, lines: DataFrame, delivery: str) -> DataFrame:
+    """Add clean order lines to the stored ``gold.order_lines`` with the keys of ``gold.customers``, and return all lines.
+
+    Stored lines that wait for their customer get the key once the customer
+    has arrived; keys that are stored never change.  ``delivery`` names the
+    delivery, and is part of a folder name.  One that is stored already changes
+    nothing, so an interrupted load can be repeated.  Loads run one at a time.
+
+    Each load adds one part, which becomes visible as a whole: the new lines,
+    and those that waited before.  Waiting lines count only in the newest part,
+    so nothing stored is rewritten, however large the fact has grown.
+    """
+    layer, table = "gold", "order_lines"
+    new, last = lines.select(
+        F.col("sls_ord_num").alias("order_number"), F.col("sls_cust_id").alias("customer_id"), F.col("sls_prd_key").alias("product_number"),
+        F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"),
+        F.col("sls_sales").alias("sales"), F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price")), 0
+    if warehouse.current(layer, table) is not None:
+        stored = warehouse.read(layer, table)
+        last = stored.agg(F.coalesce(F.max("load"), F.lit(0))).first()[0]
+        new = new.unionByName(stored.where(F.col("waiting") & (F.col("load") == last)).select(new.columns))
+    keyed = lookup_key(new, warehouse.read("gold", "customers"), F.col("customer_id"), F.col("customer_id"), "customer_key")
+    waiting = F.col("customer_key").isNull() & F.col("customer_id").isNotNull()
+    warehouse.append_once(keyed.withColumn("waiting", waiting).withColumn("load", F.lit(last + 1)), layer, table, delivery)
+    return order_lines(warehouse)
+
+
+def order_lines(warehouse: Warehouse) -> DataFrame:
+    """All order lines that ``load_order_lines`` has stored, each once."""
+    stored = warehouse.read("gold", "order_lines")
+    last = stored.agg(F.coalesce(F.max("load"), F.lit(0))).first()[0]
+    return stored.where(~F.col("waiting") | (F.col("load") == last)).select(
+        "order_number", "customer_key", "customer_id", "product_number", "order_date", "shipping_date", "due_date", "sales", "quantity", "price")
+
+
 def customer_history(records: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
     """Every version of each customer's record, with the days from ``valid_from`` to ``valid_to`` on which it was in force.
 
