@@ -8,6 +8,7 @@ of the corpus, and the restored words are scored.
 
 from __future__ import annotations
 
+import array
 import collections
 import math
 import re
@@ -42,6 +43,10 @@ SPACED = re.compile(r"(?<!\S)\S(?:(?:[ ._-]\S){2,}|(\s{2,}|[\t\n])\S(?:\1\S)+)(?
 _DECORATION = re.compile(r"^[^\w\s@$]+|([^\w\s])\1\1+$|[^\w\s@$]+$")
 # Letters next to anything else, or doubled, or signs that stand for letters.  A number stays a number.
 _DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]|([^\W\d_])\1|[@$!|+(€£]")
+# What is left of that for words of letters alone.
+_DOUBLED = re.compile(r"(.)\1")
+# Where a word may have several readings.
+_CHOICES = re.compile(r"([a-z])\1+|[^a-z]+")
 
 # Labelled documents of each class that the model learns from.
 SAMPLE_PER_CLASS = 6000
@@ -89,15 +94,25 @@ class Restorer:
     """Decodes disguised words."""
 
     def __init__(self, costs: np.ndarray):
-        self.costs = costs
+        # By the number that a run of four symbols makes, which an array looks up faster than numpy does.
+        self.costs = array.array("f", costs.astype(np.float32).tobytes())
+        self.decoded: dict[tuple[str, str], str] = {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"decoded": {}}
 
     def __call__(self, word: str) -> str:
-        word = _DECORATION.sub("", word)
-        return self.decode(word) if _DISGUISED.search(word) else word.lower()
+        return " ".join(self.readings(word)[1])
 
     def readings(self, word: str) -> tuple[str, list[str]]:
         """The word as it stands, and the words restored from it."""
-        return _DECORATION.sub("", word).lower(), self(word).split()
+        if word.isalpha():
+            disguised = _DOUBLED.search(word)
+        else:
+            word = _DECORATION.sub("", word)
+            disguised = _DISGUISED.search(word)
+        plain = word.lower()
+        return plain, (self.decode(word) if disguised else plain).split()
 
     def lattice(self, word: str) -> Iterator[list[tuple[str, float]]]:
         """Choices for each character: what it may stand for, and at what cost."""
@@ -115,26 +130,49 @@ class Restorer:
                        + ([("", DROPPED)] if c in LEET else [("", 0.0), (" ", 0.0)]))
 
     def decode(self, word: str) -> str:
-        """The letters and word breaks with the lowest cost of choices and language model together."""
-        best: dict[tuple, tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
+        """The letters and word breaks with the lowest cost of choices and language model together.
+
+        The model looks three symbols back, so letters before the first choice
+        matter only as its history, and those from the fourth after the last
+        choice not at all.  What lies between recurs in many words and is remembered.
+        """
+        word = word.lower()
+        choices = [found.span() for found in _CHOICES.finditer(word)]
+        if not choices:
+            return word
+        first, last = choices[0][0], choices[-1][1] + ORDER - 1
+        part = word[max(first - ORDER + 1, 0):first], word[first:last]
+        if part not in self.decoded:
+            if len(self.decoded) > 500_000:
+                self.decoded.clear()
+            self.decoded[part] = self.cheapest(*part)
+        return " ".join((word[:first] + self.decoded[part] + word[last:]).split())
+
+    def cheapest(self, history: str, word: str) -> str:
+        """The reading of ``word`` with the lowest cost after up to three plain letters."""
+        costs, start = self.costs, 0
+        for letter in history:
+            start = start * SYMBOLS + ord(letter) - 96
+        # The last three symbols, as one number, and the cheapest text that ends with them.
+        best: dict[int, tuple[float, tuple | None]] = {start: (0.0, None)}
         for choices in self.lattice(word):
-            step: dict[tuple, tuple[float, tuple | None]] = {}
+            step: dict[int, tuple[float, tuple | None]] = {}
             for state, (cost, text) in best.items():
                 for letter, extra in choices:
                     if letter:
-                        code = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
-                        new, total = (state[1], state[2], code), cost + extra + self.costs.item(*state, code)
+                        run = state * SYMBOLS + (ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27)
+                        new, total = run % SYMBOLS ** (ORDER - 1), cost + extra + costs[run]
                     else:
                         new, total = state, cost + extra
                     if new not in step or total < step[new][0]:
                         step[new] = (total, (letter, text) if letter else text)
             best = step
-        text = min(((cost + self.costs.item(*state, 0), text) for state, (cost, text) in best.items()), key=lambda x: x[0])[1]
+        text = min(((cost + costs[state * SYMBOLS], text) for state, (cost, text) in best.items()), key=lambda x: x[0])[1]
         letters = []
         while text:
             letter, text = text
             letters.append(letter)
-        return " ".join("".join(reversed(letters)).split())
+        return "".join(reversed(letters))
 
 
 def features(word: str) -> list[str]:
@@ -148,6 +186,7 @@ class ToxicityModel:
     def __init__(self, restore: Restorer):
         self.restore = restore
         self.evidence: dict[str, float] = {}
+        self.roots: set[str] = set()
         self.calibration: Logistic | None = None
         self.known: dict[str, tuple[float, ...]] = {}
 
@@ -190,13 +229,21 @@ class ToxicityModel:
             if n >= 3 and ratio > 1 and (n / toxic - m / other) ** 2 > 9 * (n + m) / (toxic + other) * (1 / toxic + 1 / other):
                 weights[name] = ratio
         self.evidence = weights
+        self.roots = {name[:4] for name in weights if name[0] != "="}
         self.calibration = Logistic.fit(self.measure(rest.text.tolist()), rest.label.to_numpy())
         return self
 
+    def strongest(self, word: str) -> float:
+        """The strongest evidence among the features of a word."""
+        if word[:4] in self.roots:
+            return max(self.evidence.get(name, 0.0) for name in features(word))
+        return self.evidence.get("=" + word, 0.0)
+
     def weigh(self, word: str) -> tuple[float, ...]:
         """The evidence of the word as it stands or of each word restored from it, whichever is stronger."""
         plain, restored = self.restore.readings(word)
-        whole, *found = (max(self.evidence.get(name, 0.0) for name in features(w)) for w in (plain, *restored))
+        whole = self.strongest(plain)
+        found = [whole] if restored == [plain] else [self.strongest(w) for w in restored]
         return tuple(x for x in (found if sum(found) >= whole else [whole]) if x)
 
     def measure(self, texts: list[str]) -> np.ndarray:

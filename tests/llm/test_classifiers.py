@@ -101,14 +101,14 @@ def test_sample_is_bounded_in_bytes(spark):
     assert sample.groupby("label").text.agg(lambda t: t.str.len().sum()).to_dict() == {0: 1500, 1: 1500}
 
 
-def every_reading(restore, word):
+def every_reading(restore, costs, word):
     """The lowest-cost reading, found by pricing each combination of choices."""
     best = {}
     for path in itertools.product(*restore.lattice(word)):
         text, cost, state = "".join(letter for letter, _ in path), 0.0, (0, 0, 0)
         for c in text + " ":
             code = 0 if c == " " else ord(c) - 96 if "a" <= c <= "z" else 27
-            cost += restore.costs.item(*state, code)
+            cost += costs.item(*state, code)
             state = (*state[1:], code)
         best[text] = min(best.get(text, 1e9), cost + sum(extra for _, extra in path))
     return min(best.values()), best
@@ -116,9 +116,10 @@ def every_reading(restore, word):
 
 def test_decoder_equals_trying_every_reading(spark):
     texts = ["the stupid moron said hello to all people", "good letters and plain words"] * 50
-    restore = Restorer(language_model(character_counts(spark.createDataFrame([(t,) for t in texts], "text string"))))
-    for word in ("5tup1d", "m0r.0n", "l0o$e|", "a l l", "4$$", "p.l-4y", "he11oo", "é1#t"):
-        least, readings = every_reading(restore, word)
+    costs = language_model(character_counts(spark.createDataFrame([(t,) for t in texts], "text string")))
+    restore = Restorer(costs)
+    for word in ("5tup1d", "m0r.0n", "l0o$e|", "a l l", "4$$", "p.l-4y", "he11oo", "é1#t", "people", "stuupid", "stuupidpeople", "plaiinwoords", "goood", "llama"):
+        least, readings = every_reading(restore, costs, word)
         found = restore.decode(word)
         assert min(cost for text, cost in readings.items() if " ".join(text.split()) == found) == pytest.approx(least, abs=1e-3), word
 
