@@ -58,12 +58,14 @@ def customer_retention(sales: DataFrame, customers: DataFrame, as_of: _dt.dateti
     """Of the known customers who first ordered in a month, how many ordered in that and each later month.
 
     Lines without an order date, or with one after ``as_of``, do not count.
-    A customer's orders shrink to one row per month before they are compared.
+    Each task holds its share of the known customers in a hash table and
+    streams the lines past it; a customer's orders shrink to one row per month
+    before they are compared.
     """
     day = F.col("sls_order_dt")
     active = (sales.where(day <= timestamp_literal(as_of).cast("date"))
               .select(F.col("sls_cust_id").alias("cst_id"), F.trunc(day, "month").alias("month")).distinct()
-              .join(customers.select("cst_id"), "cst_id", "left_semi"))
+              .join(customers.select("cst_id").hint("shuffle_hash"), "cst_id", "left_semi"))
     cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("cst_id")))
     counted = cohorts.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_customers"))
     # Everybody in a cohort ordered in its first month.
