@@ -33,9 +33,10 @@ def merge_keeping_keys(stored: DataFrame, delivered: DataFrame, surrogate: str,
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every distinct row that two tables of the same columns do not hold equally often, with ``copies_before`` and ``copies_after``.
 
-    NULLs are equal to each other and text is compared exactly.  Equal rows are counted before they are shuffled.
+    NULLs are equal to each other and text is compared exactly.  Rows are dealt out
+    before they are counted, so a task holds its share of the distinct rows and not all those of a large part of the files.
     """
     counted = lambda df, b, a: df.select("*", F.lit(b).cast("long").alias("_before"), F.lit(a).cast("long").alias("_after"))
-    both = counted(before, 1, 0).unionByName(counted(after, 0, 1)).groupBy(before.columns).agg(
+    both = counted(before, 1, 0).unionByName(counted(after, 0, 1)).repartition(*before.columns).groupBy(before.columns).agg(
         F.sum("_before").alias("copies_before"), F.sum("_after").alias("copies_after"))
     return both.where("copies_before <> copies_after")

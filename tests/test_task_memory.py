@@ -8,6 +8,7 @@ import re
 import pytest
 
 from strata import jobs
+from strata.operators import changed_rows
 
 
 @pytest.fixture()
@@ -29,3 +30,9 @@ def test_retention_does_not_sort_the_lines(plan_of):
 @pytest.mark.parametrize("name", ["bottom_products"])
 def test_product_reports_do_not_sort_the_lines_by_customer(plan_of, name):
     assert re.search(r"ShuffledHashJoin \[sls_cust_id", plan_of(name))
+
+
+def test_deliveries_are_dealt_out_before_rows_are_counted(spark):
+    table = spark.range(9).selectExpr("id % 4 AS a", "string(id % 2) AS b")
+    plan = changed_rows(table, table.limit(5))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate", plan) and not re.search(r"Exchange hashpartitioning.*\n.*HashAggregate", plan)
