@@ -27,7 +27,7 @@ def test_retention_does_not_sort_the_lines(plan_of):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["bottom_products", "revenue_by_category"])
+@pytest.mark.parametrize("name", ["bottom_products", "revenue_by_category", "top_products"])
 def test_product_reports_do_not_sort_the_lines_by_customer(plan_of, name):
     assert re.search(r"ShuffledHashJoin \[sls_cust_id", plan_of(name))
 
