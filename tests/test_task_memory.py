@@ -36,3 +36,7 @@ def test_deliveries_are_dealt_out_before_rows_are_counted(spark):
     table = spark.range(9).selectExpr("id % 4 AS a", "string(id % 2) AS b")
     plan = changed_rows(table, table.limit(5))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"HashAggregate", plan) and not re.search(r"Exchange hashpartitioning.*\n.*HashAggregate", plan)
+
+
+def test_headline_totals_are_not_kept_per_order(plan_of):
+    assert "merge_sum" not in plan_of("kpi_summary")
