@@ -40,3 +40,7 @@ def test_deliveries_are_dealt_out_before_rows_are_counted(spark):
 
 def test_headline_totals_are_not_kept_per_order(plan_of):
     assert "merge_sum" not in plan_of("kpi_summary")
+
+
+def test_subtotals_repeat_products_and_not_lines(plan_of):
+    assert re.search(r"Expand .*\n.*HashAggregate\(keys=\[category\S+ subcategory\S+ product_number", plan_of("revenue_subtotals"))
