@@ -32,6 +32,11 @@ def test_product_reports_do_not_sort_the_lines_by_customer(plan_of, name):
     assert re.search(r"ShuffledHashJoin \[sls_cust_id", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["revenue_by_category"])
+def test_product_reports_share_out_the_erp_rows(plan_of, name):
+    assert len(re.findall(r"ShuffledHashJoin \[_ck", plan_of(name))) >= 2
+
+
 def test_deliveries_are_dealt_out_before_rows_are_counted(spark):
     table = spark.range(9).selectExpr("id % 4 AS a", "string(id % 2) AS b")
     plan = changed_rows(table, table.limit(5))._jdf.queryExecution().executedPlan().toString()
