@@ -32,7 +32,7 @@ def test_product_reports_do_not_sort_the_lines_by_customer(plan_of, name):
     assert re.search(r"ShuffledHashJoin \[sls_cust_id", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["revenue_by_category"])
+@pytest.mark.parametrize("name", ["revenue_by_category", "top_products"])
 def test_product_reports_share_out_the_erp_rows(plan_of, name):
     assert len(re.findall(r"ShuffledHashJoin \[_ck", plan_of(name))) >= 2
 
