@@ -41,17 +41,24 @@ def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame
     ``lift`` is 1 for products that meet as often as if orders were filled at
     random.  Orders are narrowed to their distinct products and stored once,
     since the pairs, the products' own counts and the number of orders all
-    come from them.
+    come from them.  Products are numbered in the order of their names, so
+    that the many pairs are pairs of numbers; the names return at the end, when
+    tasks stream the pairs past their share of the products.
     """
-    known = products.select(join_key("prd_key").alias("product")).distinct()
-    baskets = materialize(sales.where(F.col("sls_ord_num").isNotNull()).select(F.col("sls_ord_num").alias("order"), join_key("sls_prd_key").alias("product"))
-                          .distinct().join(known, "product", "left_semi"), "baskets")
-    orders = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
-    total = baskets.agg(F.count_distinct("order")).scalar().cast("double")
-    return (pair_counts(baskets, "order", "product")
-            .join(orders.toDF("item_a", "orders_a"), "item_a").join(orders.toDF("item_b", "orders_b"), "item_b")
-            .select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("groups_together").alias("orders_together"),
-                    "orders_a", "orders_b", (F.col("groups_together") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+    known = with_stored_key(products.select(join_key("prd_key").alias("product")).where("product IS NOT NULL").distinct(), "number", [F.col("product")])
+    lines = (sales.where(F.col("sls_ord_num").isNotNull()).select(F.col("sls_ord_num").alias("order"), join_key("sls_prd_key").alias("product"))
+             .join(known, "product").select("order", "number"))
+    # Dealt over all shuffle partitions, a task sorts its share of the lines and keeps the first of each order and product.
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    before = F.lag("number").over(Window.partitionBy("order").orderBy("number"))
+    baskets = materialize(lines.repartition(tasks, "order").withColumn("before", before).where("before IS NULL OR before <> number")
+                          .select("order", "number", F.col("before").isNull().alias("opens_order")), "baskets")
+    total = baskets.agg(F.count_if("opens_order")).scalar().cast("double")
+    orders = baskets.groupBy("number").agg(F.count(F.lit(1)).alias("orders")).join(known, "number")
+    named = lambda side: orders.select(F.col("number").alias(f"item_{side}"), F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")).hint("shuffle_hash")
+    return (pair_counts(baskets, "order", "number").join(named("a"), "item_a").join(named("b"), "item_b")
+            .select("product_a", "product_b", F.col("groups_together").alias("orders_together"), "orders_a", "orders_b",
+                    (F.col("groups_together") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
 
 
 def customer_retention(sales: DataFrame, customers: DataFrame, as_of: _dt.datetime | str) -> DataFrame:

@@ -49,3 +49,9 @@ def test_headline_totals_are_not_kept_per_order(plan_of):
 
 def test_subtotals_repeat_products_and_not_lines(plan_of):
     assert re.search(r"Expand .*\n.*HashAggregate\(keys=\[category\S+ subcategory\S+ product_number", plan_of("revenue_subtotals"))
+
+
+def test_pairs_of_products_are_neither_sorted_nor_gathered(plan_of):
+    plan = plan_of("products_bought_together")
+    assert not re.search(r"SortMergeJoin \[(_group|item_)", plan)
+    assert re.search(r"hashpartitioning\(_group\S+, _i\S+, _j\S+ \d+\), REPARTITION_BY_NUM", plan)
